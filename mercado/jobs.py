@@ -7,10 +7,26 @@ their declared schemas, and returns the lazy result DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from mercado.plans import delivery, geography, payments, trends
-from mercado.sources import Tables, column_types as _column_types
+from mercado.plans import (
+    customers,
+    delivery,
+    geography,
+    locations,
+    payments,
+    pipeline,
+    products,
+    quality,
+    reviews,
+    sketches,
+    trends,
+)
+from mercado.session import new_run_folder
+from mercado.sources import TABLES, Tables, ingest, read_table, upsert
+from mercado.sources import column_types as _column_types
 
 
 def _t(spark: SparkSession, folder: str) -> Tables:
@@ -206,3 +222,226 @@ def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_types(spark: SparkSession, folder: str, table: str = "buyers") -> DataFrame:
     return _column_types(spark, _t(spark, folder)[table])
+
+
+# Loading, reports and maintained tables
+
+def ingest_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.ingest_raw_tables(spark, folder, new_run_folder(spark, "ingest_raw_tables"))
+
+
+def duplicate_row_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return ingest.duplicate_row_report({n: t[n] for n in TABLES})
+
+
+def referential_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return ingest.referential_integrity_report(
+        {n: t[n] for n in TABLES}, new_run_folder(spark, "referential_integrity_report"))
+
+
+def upsert_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the order table into a new persistent table twice: the second
+    merge of the same rows must leave the table as it is."""
+    table = new_run_folder(spark, "upsert_orders")
+    upsert.upsert_orders(spark, read_table(spark, folder, "shop_orders"), table, "first")
+    return upsert.upsert_orders(spark, read_table(spark, folder, "shop_orders"), table, "rerun")
+
+
+def run_all_analyses(spark: SparkSession, folder: str) -> DataFrame:
+    return pipeline.run_all_analyses(spark, folder, new_run_folder(spark, "run_all_analyses"))
+
+
+def daily_order_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    kpis = pipeline.daily_order_kpis(t.shop_orders, t.buyers, t.order_lines, t.order_payments)
+    return pipeline.write_daily_order_kpis(kpis, new_run_folder(spark, "daily_order_kpis"))
+
+
+def order_fact_table(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    facts = pipeline.order_fact_table(t.shop_orders, t.buyers, t.order_lines, t.order_payments,
+                                      t.order_reviews)
+    return pipeline.write_order_fact_table(facts, new_run_folder(spark, "order_fact_table"))
+
+
+def order_timestamp_checks(spark: SparkSession, folder: str) -> DataFrame:
+    out = new_run_folder(spark, "order_timestamp_checks")
+    summary = quality.order_timestamp_checks(_t(spark, folder).shop_orders,
+                                             os.path.join(out, "quarantine"))
+    return _written(summary, os.path.join(out, "summary"))
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
+
+
+# People
+
+def repeat_customers(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return customers.repeat_customers(t.shop_orders, t.buyers, t.order_payments)
+
+
+def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return customers.customer_rfm(t.shop_orders, t.buyers, t.order_payments)
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return customers.cohort_retention(t.shop_orders, t.buyers)
+
+
+def person_identity_map(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return customers.person_identity_map(t.buyers, t.shop_orders)
+
+
+def person_address_history(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _written(customers.person_address_history(t.shop_orders, t.buyers),
+                    new_run_folder(spark, "person_address_history"))
+
+
+# Locations
+
+def zip_location_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+    return _written(locations.zip_location_dedupe(_t(spark, folder).zip_locations),
+                    new_run_folder(spark, "zip_location_dedupe"))
+
+
+def city_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return locations.city_name_variants(_t(spark, folder).zip_locations)
+
+
+def zip_coordinate_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return locations.zip_coordinate_outliers(_t(spark, folder).zip_locations)
+
+
+def buyer_location_clean(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _written(locations.buyer_location_clean(t.buyers, t.zip_locations),
+                    new_run_folder(spark, "buyer_location_clean"))
+
+
+def merchant_city_clean(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return locations.merchant_city_clean(t.merchants, t.zip_locations)
+
+
+# Products and sellers
+
+def product_performance(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return products.product_performance(t.order_lines, t.order_reviews, t.catalog_products)
+
+
+def category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return products.category_revenue(t.order_lines, t.catalog_products)
+
+
+def category_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return products.category_monthly_trend(t.order_lines, t.shop_orders, t.catalog_products)
+
+
+def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return products.basket_size_distribution(_t(spark, folder).order_lines)
+
+
+def category_pair_copurchase(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return products.category_pair_copurchase(t.order_lines, t.catalog_products)
+
+
+def shipping_limit_breaches(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return products.shipping_limit_breaches(t.order_lines, t.shop_orders)
+
+
+def freight_share_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return products.freight_share_by_category(t.order_lines, t.catalog_products)
+
+
+def freight_by_weight_band(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return products.freight_by_weight_band(t.order_lines, t.catalog_products)
+
+
+def category_review_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return products.category_review_extremes(t.order_lines, t.catalog_products, t.order_reviews)
+
+
+def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return products.seller_scorecard(t.order_lines, t.shop_orders, t.order_reviews)
+
+
+def seller_monthly_revenue_rank(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return products.seller_monthly_revenue_rank(t.order_lines, t.shop_orders)
+
+
+def seller_activity(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return products.seller_activity(t.order_lines, t.shop_orders)
+
+
+def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return products.price_outliers(_t(spark, folder).order_lines)
+
+
+def product_attribute_checks(spark: SparkSession, folder: str) -> DataFrame:
+    return products.product_attribute_checks(_t(spark, folder).catalog_products)
+
+
+def cancellation_rates(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return products.cancellation_rates(t.shop_orders, t.buyers)
+
+
+# Reviews
+
+def review_score_by_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return reviews.review_score_by_delivery(t.order_reviews, t.shop_orders)
+
+
+def review_response_times(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.review_response_times(_t(spark, folder).order_reviews)
+
+
+def review_text_clean(spark: SparkSession, folder: str) -> DataFrame:
+    return _written(reviews.review_text_clean(_t(spark, folder).order_reviews),
+                    new_run_folder(spark, "review_text_clean"))
+
+
+def review_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.review_word_counts(_t(spark, folder).order_reviews)
+
+
+def shared_review_ids(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return reviews.shared_review_ids(t.order_reviews, t.shop_orders, t.buyers)
+
+
+# Approximate answers
+
+def approx_persons_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return sketches.approx_persons_by_state(t.shop_orders, t.buyers)
+
+
+def approx_delivery_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return sketches.approx_delivery_quantiles(t.shop_orders, t.buyers)
+
+
+def frequent_products(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.frequent_products(_t(spark, folder).order_lines)

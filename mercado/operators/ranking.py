@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercado.session import ensure_checkpoint_dir
+
 
 def top_n(df: DataFrame, order: Sequence[Column], n: int | None) -> DataFrame:
     """Sort by ``order``; keep the first ``n`` rows (all when ``n`` is None).
@@ -54,6 +56,7 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     key) for positions to be reproducible.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     parts = max(spark.sparkContext.defaultParallelism,
                 int(spark.conf.get("spark.sql.shuffle.partitions")))
     sorted_rows = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
@@ -69,3 +72,22 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
             .join(F.broadcast(offsets.select("_part", "_offset")), "_part")
             .withColumn(name, F.col("_offset") + local)
             .drop("_part", "_offset", "_row_id"))
+
+
+def group_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
+    """Exact median of ``value`` per group of ``keys`` (mean of the two middle
+    values for an even count; NULLs skipped).
+
+    Rows are placed with ``global_position`` and each group's one or two
+    middle positions are picked by an equi-join on position, so even a group
+    holding a third of all rows never has to fit in one task.
+    """
+    rows = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    ranked = global_position(rows, [*(F.col(k).asc_nulls_first() for k in keys), F.col("_v")],
+                             "_pos")
+    groups = ranked.groupBy(*keys).agg(F.min("_pos").alias("_start"), F.count("*").alias("_n"))
+    lo = F.col("_start") + F.call_function("div", F.col("_n") - 1, F.lit(2))
+    hi = F.col("_start") + F.call_function("div", F.col("_n"), F.lit(2))
+    targets = groups.select(F.explode(F.array_distinct(F.array(lo, hi))).alias("_pos"))
+    picked = ranked.join(targets, "_pos")
+    return picked.groupBy(*keys).agg(F.avg(F.col("_v").cast("double")).alias(name))
