@@ -55,9 +55,9 @@ def span_seconds(later: Column | str, earlier: Column | str) -> Column:
 
 def fractional_hours(later: Column | str, earlier: Column | str) -> Column:
     """``later - earlier`` in hours, as a double."""
-    return (span_seconds(later, earlier) / 3600).cast("double")
+    return span_seconds(later, earlier).cast("double") / 3600
 
 
 def fractional_days(later: Column | str, earlier: Column | str) -> Column:
     """``later - earlier`` in days, as a double."""
-    return (span_seconds(later, earlier) / 86400).cast("double")
+    return span_seconds(later, earlier).cast("double") / 86400

@@ -133,7 +133,7 @@ def order_value_percentiles(payments: DataFrame) -> DataFrame:
     grouped = (totals.withColumn("group", F.lit("all"))
                .unionByName(totals.join(first_types, "order_id")))
     sizes = grouped.groupBy("group").agg(F.count("*").alias("orders"),
-                                         F.avg("order_total").cast("double").alias("mean"))
+                                         F.avg(F.col("order_total").cast("double")).alias("mean"))
     ranked = global_position(grouped, [F.col("group").asc_nulls_first(),
                                        F.col("order_total").asc(), F.col("order_id").asc()])
     starts = ranked.groupBy("group").agg(F.min("position").alias("_start"))
