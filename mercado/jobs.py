@@ -27,6 +27,7 @@ from mercado.plans import (
 from mercado.session import new_run_folder
 from mercado.sources import TABLES, Tables, ingest, read_table, upsert
 from mercado.sources import column_types as _column_types
+from mercado.streaming import jobs as streams
 
 
 def _t(spark: SparkSession, folder: str) -> Tables:
@@ -445,3 +446,45 @@ def approx_delivery_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def frequent_products(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.frequent_products(_t(spark, folder).order_lines)
+
+
+# Streams, run over the table as it lies in the folder
+
+def stream_order_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_order_upsert(spark, folder, new_run_folder(spark, "stream_order_upsert"))
+
+
+def stream_order_lines_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_order_lines_dedupe(spark, folder,
+                                             new_run_folder(spark, "stream_order_lines_dedupe"))
+
+
+def stream_hourly_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_hourly_orders(spark, folder, _t(spark, folder).buyers,
+                                        new_run_folder(spark, "stream_hourly_orders"))
+
+
+def stream_state_sliding_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_state_sliding_orders(spark, folder, _t(spark, folder).buyers,
+                                               new_run_folder(spark, "stream_state_sliding_orders"))
+
+
+def stream_buyer_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_buyer_sessions(spark, folder, _t(spark, folder).buyers,
+                                         new_run_folder(spark, "stream_buyer_sessions"))
+
+
+def stream_payment_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_payment_totals(spark, folder, new_run_folder(spark, "stream_payment_totals"))
+
+
+def stream_low_review_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return streams.stream_low_review_alerts(spark, folder, t.shop_orders, t.buyers, t.order_lines,
+                                            new_run_folder(spark, "stream_low_review_alerts"))
+
+
+def incremental_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return streams.incremental_daily_kpis(spark, folder, t.buyers, t.order_lines, t.order_payments,
+                                          new_run_folder(spark, "incremental_daily_kpis"))

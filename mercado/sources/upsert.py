@@ -29,6 +29,8 @@ class VersionedTable:
     """A table at ``path`` whose states are versioned and committed."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        # ``schema`` fixes the columns of every state, including the empty
+        # table before the first commit.
         self.spark, self.path, self.schema = spark, path, schema
 
     def _commits(self) -> list[int]:
@@ -63,16 +65,21 @@ class VersionedTable:
         return self.read()
 
 
-def latest_per_key(rows: DataFrame, key: str, order: Column) -> DataFrame:
-    """For each non-NULL ``key`` the row with the largest ``order``.
+def latest_per_key(rows: DataFrame, key, order: Column) -> DataFrame:
+    """For each non-NULL ``key`` (a column name or a list of them) the row
+    with the largest ``order``.
 
     ``max_by`` is a partial aggregate: each task keeps one candidate per key
     before the shuffle, so a key with a huge number of rows costs no more
     than one row per task.
     """
-    cols = [c for c in rows.columns]
+    keys = [key] if isinstance(key, str) else list(key)
+    cols = list(rows.columns)
     best = F.max_by(F.struct(*cols), order)
-    return (rows.where(F.col(key).isNotNull()).groupBy(key).agg(best.alias("_row"))
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    return (rows.where(present).groupBy(*keys).agg(best.alias("_row"))
             .select(*[F.col(f"_row.{c}").alias(c) for c in cols]))
 
 
