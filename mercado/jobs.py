@@ -16,6 +16,7 @@ from mercado.plans import (
     delivery,
     geography,
     locations,
+    networks,
     payments,
     pipeline,
     products,
@@ -488,3 +489,15 @@ def incremental_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return streams.incremental_daily_kpis(spark, folder, t.buyers, t.order_lines, t.order_payments,
                                           new_run_folder(spark, "incremental_daily_kpis"))
+
+
+# Networks
+
+def state_flow_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return networks.state_flow_pagerank(t.order_lines, t.merchants, t.shop_orders, t.buyers)
+
+
+def seller_buyer_components(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return networks.seller_buyer_components(t.order_lines, t.shop_orders, t.buyers)
