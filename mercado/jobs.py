@@ -16,6 +16,7 @@ from mercado.plans import (
     delivery,
     geography,
     locations,
+    models,
     networks,
     payments,
     pipeline,
@@ -501,3 +502,32 @@ def state_flow_pagerank(spark: SparkSession, folder: str) -> DataFrame:
 def seller_buyer_components(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return networks.seller_buyer_components(t.order_lines, t.shop_orders, t.buyers)
+
+
+# Learned answers
+
+def buyer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return models.buyer_segments(t.shop_orders, t.buyers, t.order_payments)
+
+
+def low_review_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    out = new_run_folder(spark, "low_review_risk_model")
+    scored = models.low_review_risk_model(t.shop_orders, t.order_lines, t.order_payments,
+                                          t.order_reviews, t.buyers, os.path.join(out, "model"))
+    return _written(scored, os.path.join(out, "predictions"))
+
+
+def delivery_days_model(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    out = new_run_folder(spark, "delivery_days_model")
+    scored = models.delivery_days_model(t.shop_orders, t.order_lines, t.merchants, t.buyers,
+                                        t.catalog_products, t.zip_locations,
+                                        os.path.join(out, "model"))
+    return _written(scored, os.path.join(out, "predictions"))
+
+
+def daily_order_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return models.daily_order_forecast(t.shop_orders, t.buyers)
