@@ -8,6 +8,7 @@ not need this package installed there.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -15,7 +16,6 @@ from pyspark.sql.types import StringType
 
 def nfc(text: Column | str) -> Column:
     """Canonical composition (NFC) of a string column."""
-    import pandas as pd
 
     @F.pandas_udf(StringType())
     def _nfc(values: pd.Series) -> pd.Series:

@@ -37,8 +37,8 @@ def failed_rules(orders: DataFrame) -> DataFrame:
     flagged = rows.join(repeated, "order_id", "left")
     checks = [F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules()]
     checks.append(F.when(F.col("_repeated"), F.lit(REPEATED)))
-    rules = F.array_sort(F.filter(F.array(*checks), lambda x: x.isNotNull()))
-    return (flagged.withColumn("failed_rules", rules).drop("_repeated")
+    failed = F.array_sort(F.filter(F.array(*checks), lambda x: x.isNotNull()))
+    return (flagged.withColumn("failed_rules", failed).drop("_repeated")
             .where(F.size("failed_rules") > 0))
 
 
