@@ -466,6 +466,11 @@ def stream_hourly_orders(spark: SparkSession, folder: str) -> DataFrame:
                                         new_run_folder(spark, "stream_hourly_orders"))
 
 
+def stream_late_order_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_late_order_cutoff(spark, folder,
+                                            new_run_folder(spark, "stream_late_order_cutoff"))
+
+
 def stream_state_sliding_orders(spark: SparkSession, folder: str) -> DataFrame:
     return streams.stream_state_sliding_orders(spark, folder, _t(spark, folder).buyers,
                                                new_run_folder(spark, "stream_state_sliding_orders"))

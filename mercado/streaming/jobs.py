@@ -8,7 +8,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
+from mercado.functions import instant_wall_clock, wall_clock_instant
 from mercado.plans.pipeline import daily_order_kpis
 from mercado.sources import ORDER_STATUSES, SCHEMAS
 from mercado.sources.upsert import VersionedTable, input_order, latest_per_key, merge_latest
@@ -88,6 +90,45 @@ def stream_hourly_orders(spark: SparkSession, source: str, buyers: DataFrame, ou
                             max_files_per_trigger).orderBy("window_start")
 
 
+def stream_late_order_cutoff(spark: SparkSession, source: str, out: str, delay: str = "2 days",
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Distinct orders per hour of purchase time from an order stream that
+    gives up on rows more than ``delay`` behind the latest purchase time seen.
+
+    The cutoff is an event-time watermark: after each micro-batch it moves to
+    the latest purchase time of all batches so far minus ``delay``.  A row
+    within ``delay`` of the latest purchase time of the earlier batches is
+    always counted; a row at or before the watermark is dropped (Spark checks
+    arriving rows against the watermark one batch after setting it, so that
+    the chained repeat filter and hourly count agree).  Rows without a
+    purchase time are dropped and repeated order rows count once.  Repeat
+    keys and open hours stay in the state store only until the watermark
+    passes them, so state stays bounded however long the stream runs.  Each
+    batch emits the hours it changed (update mode) and they replace the
+    stored hours, which makes a replayed batch harmless."""
+    event = "_event"
+    counts = (read_stream(spark, source, "shop_orders", max_files_per_trigger)
+              .where(F.col(PURCHASE).isNotNull())
+              .select("order_id", wall_clock_instant(PURCHASE).alias(event))
+              .withWatermark(event, delay)
+              .dropDuplicates(["order_id", event])
+              .groupBy(F.window(event, "1 hour").alias("_w"))
+              .agg(F.count("*").alias("orders"))
+              .select(instant_wall_clock("_w.start").alias("window_start"),
+                      instant_wall_clock("_w.end").alias("window_end"), "orders"))
+    schema = StructType([StructField("window_start", TimestampNTZType()),
+                         StructField("window_end", TimestampNTZType()),
+                         StructField("orders", LongType())])
+    table = VersionedTable(spark, os.path.join(out, "hourly"), schema)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        merge_latest(table, batch, "window_start", F.lit(batch_id), str(batch_id))
+
+    run_to_end(counts.writeStream.outputMode("update").foreachBatch(apply),
+               os.path.join(out, "checkpoint"))
+    return table.read().orderBy("window_start")
+
+
 def stream_state_sliding_orders(spark: SparkSession, source: str, buyers: DataFrame, out: str,
                                 days: int = 7, max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct orders per buyer state over ``days``-day windows starting at

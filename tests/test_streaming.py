@@ -1,9 +1,11 @@
 """Streaming jobs over tables that arrive as several files, with a restart
 in the middle: the final tables equal the batch answers."""
 
+import datetime
 import os
 import shutil
 import time
+from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -102,3 +104,64 @@ def test_payment_totals_rerun_batch_changes_nothing(spark, sample, scratch):
     assert rows_of(result) == rows_of(again)
     p = read_table(spark, sample, "order_payments").distinct()
     assert result.agg(F.sum("payments")).first()[0] == p.count()
+
+
+def test_late_order_cutoff_keeps_recent_and_drops_stale_rows(spark, sample, scratch):
+    # Small files: late rows then trail the latest purchase time by more
+    # than the spacing of two batches.
+    parts = 20
+    data = pq.read_table(os.path.join(sample, "shop_orders.parquet"))
+    folder = os.path.join(scratch, "source", "shop_orders.parquet")
+    os.makedirs(folder)
+    step = -(-data.num_rows // parts)
+    batches = []
+    for i in range(parts):
+        chunk = data.slice(i * step, step)
+        path = os.path.join(folder, f"part-{i:03d}.parquet")
+        pq.write_table(chunk, path)
+        os.utime(path, (time.time() + i, time.time() + i))
+        batches.append([(o, t) for o, t in zip(chunk.column("order_id").to_pylist(),
+                                                chunk.column("order_purchase_timestamp").to_pylist())
+                        if t is not None])
+    result = streams.stream_late_order_cutoff(spark, os.path.join(scratch, "source"),
+                                              os.path.join(scratch, "out"), "2 days", 1)
+    delay = datetime.timedelta(days=2)
+    seen_max = [None]
+    for rows in batches:
+        tops = [t for _, t in rows] + ([seen_max[-1]] if seen_max[-1] else [])
+        seen_max.append(max(tops))
+    kept, maybe = set(), set()
+    for k, rows in enumerate(batches):
+        recent = seen_max[k]
+        stale = seen_max[k - 1] if k >= 1 else None
+        for key in rows:
+            if recent is None or key[1] > recent - delay:
+                kept.add(key)
+            elif stale is None or key[1] > stale - delay:
+                maybe.add(key)
+    dropped = {key for rows in batches for key in rows} - kept - maybe
+    assert dropped, "the split must contain rows behind the cutoff"
+
+    def hourly(keys):
+        counts = defaultdict(int)
+        for _, t in keys:
+            counts[t.replace(minute=0, second=0, microsecond=0)] += 1
+        return counts
+
+    low, high = hourly(kept), hourly(kept | maybe)
+    got = {r["window_start"]: r["orders"] for r in result.collect()}
+    assert all(r["window_end"] - r["window_start"] == datetime.timedelta(hours=1)
+               for r in result.collect())
+    assert set(got) <= set(high)
+    for hour, n in high.items():
+        assert low.get(hour, 0) <= got.get(hour, 0) <= n
+
+
+def test_late_order_cutoff_one_batch_counts_every_order(spark, sample, scratch):
+    result = streams.stream_late_order_cutoff(spark, sample, os.path.join(scratch, "out"))
+    orders = read_table(spark, sample, "shop_orders").where(
+        F.col("order_purchase_timestamp").isNotNull())
+    expected = (orders.groupBy(F.date_trunc("hour", "order_purchase_timestamp")
+                               .cast("timestamp_ntz").alias("w"))
+                .agg(F.count_distinct("order_id")))
+    assert same_rows([(r[0], r[2]) for r in rows_of(result)], rows_of(expected), ordered=False)
