@@ -533,6 +533,13 @@ def delivery_days_model(spark: SparkSession, folder: str) -> DataFrame:
     return _written(scored, os.path.join(out, "predictions"))
 
 
+def review_sentiment_model(spark: SparkSession, folder: str) -> DataFrame:
+    out = new_run_folder(spark, "review_sentiment_model")
+    scored = models.review_sentiment_model(_t(spark, folder).order_reviews,
+                                           model_path=os.path.join(out, "model"))
+    return _written(scored, os.path.join(out, "predictions"))
+
+
 def daily_order_forecast(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return models.daily_order_forecast(t.shop_orders, t.buyers)

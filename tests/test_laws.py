@@ -1,6 +1,7 @@
 """Analyses without a fixed expected output, checked against brute-force
 answers or the laws their results must obey."""
 
+import datetime
 import math
 import os
 from collections import defaultdict
@@ -235,3 +236,52 @@ def test_upsert_in_batches_equals_one_merge(spark, sample, scratch):
     once = upsert_orders(spark, read_table(spark, sample, "shop_orders"), os.path.join(scratch, "one"))
     assert again.count() == once.count() == orders.select("order_id").distinct().count()
     assert again.exceptAll(once).count() == 0
+
+
+def _made_up_reviews(spark, n=600, seed=3):
+    """Made-up review rows for the test: positive and negative messages drawn
+    from small word pools, with filler words shared by both classes, odd
+    casing, accents and padding."""
+    from mercado.sources import SCHEMAS
+
+    rng = np.random.default_rng(seed)
+    good = ["otimo", "excelente", "recomendo", "perfeito", "chegou rapido", "adorei", "Ótimo"]
+    bad = ["péssimo", "defeito", "nao recomendo", "quebrado", "atrasou", "horrivel", "Péssimo"]
+    filler = ["produto", "entrega", "loja", "pedido", "o", "a", "muito", "chegou"]
+    when = datetime.datetime(2018, 1, 1)
+    rows = []
+    for i in range(n):
+        score = int(rng.choice([1, 2, 3, 4, 5]))
+        pool = good if score >= 4 else bad if score <= 2 else good + bad
+        words = list(rng.choice(pool, 2)) + list(rng.choice(filler, 3))
+        rng.shuffle(words)
+        text = "  " + " ".join(words).upper() if i % 7 == 0 else " ".join(words)
+        rid = "%032x" % int(rng.integers(0, 2 ** 63)) + "%x" % (i % 16)
+        rows.append((rid[-32:], "%032x" % i, score, None, text, when, when))
+    rows.append(("f" * 32, "e" * 32, 1, None, None, when, when))
+    return spark.createDataFrame(rows, SCHEMAS["order_reviews"])
+
+
+def test_review_sentiment_held_out_accuracy(spark):
+    from mercado.plans.models import review_sentiment_model
+
+    reviews = _made_up_reviews(spark)
+    scored = review_sentiment_model(reviews, num_features=1 << 12).collect()
+    assert len(scored) > 50
+    assert all(r["review_score"] != 3 for r in scored)
+    assert all(r["review_id"][-1] in "cdef" for r in scored)
+    assert all(r["positive"] == (r["review_score"] >= 4) for r in scored)
+    assert all(r["predicted_positive"] == (r["p_positive"] > 0.5) for r in scored)
+    accuracy = sum(r["positive"] == r["predicted_positive"] for r in scored) / len(scored)
+    assert accuracy >= 0.95
+
+
+def test_review_sentiment_runs_on_tables(spark, sample):
+    scored = jobs.review_sentiment_model(spark, sample)
+    reviews = read_table(spark, sample, "order_reviews")
+    expected = (reviews.where(F.col("review_comment_message").isNotNull()
+                              & (F.col("review_score") != 3)
+                              & F.substring("review_id", -1, 1).isin("c", "d", "e", "f"))
+                .select("review_id").distinct().count())
+    assert scored.count() == expected
+    assert scored.where((F.col("p_positive") < 0) | (F.col("p_positive") > 1)).count() == 0
