@@ -22,6 +22,7 @@ from mercado.plans import (
     pipeline,
     products,
     quality,
+    recommend,
     reviews,
     sketches,
     trends,
@@ -540,6 +541,14 @@ def review_sentiment_model(spark: SparkSession, folder: str) -> DataFrame:
     return _written(scored, os.path.join(out, "predictions"))
 
 
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    out = new_run_folder(spark, "product_recommendations")
+    recs = recommend.product_recommendations(t.shop_orders, t.order_lines, t.buyers,
+                                             model_path=os.path.join(out, "model"))
+    return _written(recs, os.path.join(out, "recommendations"))
+
+
 def daily_order_forecast(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return models.daily_order_forecast(t.shop_orders, t.buyers)
