@@ -158,6 +158,10 @@ def delivery_leg_times(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.delivery_leg_times(t.shop_orders, t.buyers)
 
 
+def monthly_delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.monthly_delivery_performance(_t(spark, folder).shop_orders)
+
+
 def seller_state_late_share(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return delivery.seller_state_late_share(t.order_lines, t.merchants, t.shop_orders)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercado.functions import day_span, rounded_quotient, span_seconds, upper_trim
+from mercado.functions import day_span, month_start, rounded_quotient, span_seconds, upper_trim
 from mercado.operators import great_circle_km, top_and_bottom, top_n, zip_centres
 
 PURCHASE = "order_purchase_timestamp"
@@ -37,6 +37,24 @@ def delivery_times(orders: DataFrame, n: int | None = None) -> DataFrame:
     return out if n is None else out.orderBy("order_id").limit(n)
 
 
+def monthly_delivery_performance(orders: DataFrame) -> DataFrame:
+    """Per purchase month: delivered orders, how many arrived after the
+    estimated date, that share, and the mean whole days ahead of the
+    estimate (negative when late).  Repeated order rows count once; orders
+    without a purchase time or a delivery date are left out."""
+    delivered = (orders.distinct()
+                 .where(F.col(PURCHASE).isNotNull() & F.col(DELIVERED).isNotNull()))
+    is_late = F.col(DELIVERED) > F.col(ESTIMATED)
+    per_month = delivered.groupBy(month_start(PURCHASE).alias("month")).agg(
+        F.count_distinct("order_id").alias("delivered_orders"),
+        F.count_distinct(F.when(is_late, F.col("order_id"))).alias("late_orders"),
+        F.avg(day_span(ESTIMATED, DELIVERED)).cast("double").alias("avg_days_ahead"))
+    return (per_month.select("month", "delivered_orders", "late_orders",
+                             (F.col("late_orders") / F.col("delivered_orders")).alias("late_share"),
+                             "avg_days_ahead")
+            .orderBy("month"))
+
+
 def _delivered_by_state(orders: DataFrame, buyers: DataFrame, days) -> DataFrame:
     delivered = orders.where(F.col(DELIVERED).isNotNull()).select(days.alias("_days"), "customer_id")
     joined = delivered.join(buyers.select("customer_id", "customer_state"), "customer_id")
