@@ -416,6 +416,11 @@ def cancellation_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 # Reviews
 
+def state_review_scores(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return reviews.state_review_scores(t.order_reviews, t.shop_orders, t.buyers)
+
+
 def review_score_by_delivery(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return reviews.review_score_by_delivery(t.order_reviews, t.shop_orders)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercado.functions import day_span, fractional_hours
+from mercado.functions import day_span, fractional_hours, upper_trim
 from mercado.functions.unicode import nfc
 from mercado.operators import rank_within
 from mercado.operators.ranking import group_median
@@ -30,6 +30,24 @@ def review_score_by_delivery(reviews: DataFrame, orders: DataFrame) -> DataFrame
         .orderBy("outcome"))
 
 
+def state_review_scores(reviews: DataFrame, orders: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Per buyer state (trimmed, upper-cased): reviews, mean score and the
+    shares of low (1-2) and five-star scores.  A review counts once per order
+    it is attached to; reviews of orders without a known buyer are left
+    out."""
+    placed = orders.select("order_id", "customer_id").distinct()
+    rows = (reviews.select("review_id", "order_id", "review_score").distinct()
+            .join(placed, "order_id")
+            .join(buyers.select("customer_id", upper_trim("customer_state").alias("state")),
+                  "customer_id"))
+    s = F.col("review_score")
+    return (rows.groupBy("state").agg(
+        F.count("*").alias("reviews"), F.avg(s).cast("double").alias("avg_score"),
+        F.avg(s.isin(1, 2).cast("int")).alias("low_share"),
+        F.avg((s == 5).cast("int")).alias("five_share"))
+        .orderBy("state"))
+
+
 def review_response_times(reviews: DataFrame) -> DataFrame:
     """Per review score: distinct review ids (each at its earliest answer),
     mean and median answer hours, share answered within a day, and the
