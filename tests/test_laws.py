@@ -267,23 +267,25 @@ def test_review_sentiment_held_out_accuracy(spark):
 
     reviews = _made_up_reviews(spark)
     scored = review_sentiment_model(reviews, num_features=1 << 12).collect()
-    assert len(scored) > 50
-    assert all(r["review_score"] != 3 for r in scored)
-    assert all(r["review_id"][-1] in "cdef" for r in scored)
-    assert all(r["positive"] == (r["review_score"] >= 4) for r in scored)
+    with_message = {r["review_id"] for r in reviews.collect() if r["review_comment_message"]}
+    assert {r["review_id"] for r in scored} == with_message
+    assert all(r["held_out"] == (r["review_id"][-1] in "cdef") for r in scored)
+    assert all(r["positive"] is None if r["review_score"] == 3
+               else r["positive"] == (r["review_score"] >= 4) for r in scored)
     assert all(r["predicted_positive"] == (r["p_positive"] > 0.5) for r in scored)
-    accuracy = sum(r["positive"] == r["predicted_positive"] for r in scored) / len(scored)
+    test = [r for r in scored if r["held_out"] and r["positive"] is not None]
+    assert len(test) > 50
+    accuracy = sum(r["positive"] == r["predicted_positive"] for r in test) / len(test)
     assert accuracy >= 0.95
 
 
 def test_review_sentiment_runs_on_tables(spark, sample):
     scored = jobs.review_sentiment_model(spark, sample)
     reviews = read_table(spark, sample, "order_reviews")
-    expected = (reviews.where(F.col("review_comment_message").isNotNull()
-                              & (F.col("review_score") != 3)
-                              & F.substring("review_id", -1, 1).isin("c", "d", "e", "f"))
+    expected = (reviews.where(F.col("review_comment_message").isNotNull())
                 .select("review_id").distinct().count())
     assert scored.count() == expected
+    assert scored.select("review_id").distinct().count() == expected
     assert scored.where((F.col("p_positive") < 0) | (F.col("p_positive") > 1)).count() == 0
 
 
