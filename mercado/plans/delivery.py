@@ -42,12 +42,14 @@ def monthly_delivery_performance(orders: DataFrame) -> DataFrame:
     estimated date, that share, and the mean whole days ahead of the
     estimate (negative when late).  Repeated order rows count once; orders
     without a purchase time or a delivery date are left out."""
-    delivered = (orders.distinct()
+    # Copies of an order are equal rows, so deduping the few columns used
+    # leaves one row per order and the scan reads only those columns.
+    delivered = (orders.select("order_id", PURCHASE, DELIVERED, ESTIMATED).distinct()
                  .where(F.col(PURCHASE).isNotNull() & F.col(DELIVERED).isNotNull()))
     is_late = F.col(DELIVERED) > F.col(ESTIMATED)
     per_month = delivered.groupBy(month_start(PURCHASE).alias("month")).agg(
-        F.count_distinct("order_id").alias("delivered_orders"),
-        F.count_distinct(F.when(is_late, F.col("order_id"))).alias("late_orders"),
+        F.count("*").alias("delivered_orders"),
+        F.count(F.when(is_late, 1)).alias("late_orders"),
         F.avg(day_span(ESTIMATED, DELIVERED)).cast("double").alias("avg_days_ahead"))
     return (per_month.select("month", "delivered_orders", "late_orders",
                              (F.col("late_orders") / F.col("delivered_orders")).alias("late_share"),
@@ -100,7 +102,8 @@ def _mean_span(later: str, earlier: str, unit_seconds: int):
 def delivery_leg_times(orders: DataFrame, buyers: DataFrame) -> DataFrame:
     """Per buyer state, mean approval hours, handover-to-carrier days and
     last-mile days of distinct delivered orders; negative legs are kept."""
-    delivered = (orders.distinct()
+    delivered = (orders.select("order_id", "customer_id", "order_status", PURCHASE, APPROVED,
+                               CARRIER, DELIVERED).distinct()
                  .where((F.col("order_status") == "delivered") & F.col(DELIVERED).isNotNull()))
     joined = delivered.join(buyers.select("customer_id", "customer_state"), "customer_id")
     return (joined.groupBy("customer_state").agg(
@@ -119,8 +122,8 @@ def seller_state_late_share(lines: DataFrame, merchants: DataFrame,
                             orders: DataFrame) -> DataFrame:
     """Per seller state (trimmed, upper-cased): delivered orders, how many
     arrived after the estimated date, that share, and mean days late."""
-    delivered = (orders.distinct().where(F.col(DELIVERED).isNotNull())
-                 .select("order_id", DELIVERED, ESTIMATED))
+    delivered = (orders.select("order_id", DELIVERED, ESTIMATED).distinct()
+                 .where(F.col(DELIVERED).isNotNull()))
     rows = (_seller_order_pairs(lines)
             .join(merchants.select("seller_id", upper_trim("seller_state").alias("state")),
                   "seller_id")
@@ -141,7 +144,7 @@ def _route_pairs(lines: DataFrame, merchants: DataFrame, orders: DataFrame,
                  buyers: DataFrame, seller_cols, buyer_cols) -> DataFrame:
     return (_seller_order_pairs(lines)
             .join(merchants.select("seller_id", *seller_cols), "seller_id")
-            .join(orders.distinct().select("order_id", "customer_id", PURCHASE, DELIVERED),
+            .join(orders.select("order_id", "customer_id", PURCHASE, DELIVERED).distinct(),
                   "order_id")
             .join(buyers.select("customer_id", *buyer_cols), "customer_id"))
 

@@ -63,8 +63,8 @@ def order_fact_table(orders: DataFrame, buyers: DataFrame, lines: DataFrame,
                      payments_df: DataFrame, reviews: DataFrame) -> DataFrame:
     """One wide row per distinct order: buyer state, line, payment, review and
     delivery facts, and the purchase month it is partitioned by."""
-    scores = reviews.distinct().groupBy("order_id").agg(
-        F.avg("review_score").cast("double").alias("review_score"))
+    scores = (reviews.select("review_id", "order_id", "review_score").distinct()
+              .groupBy("order_id").agg(F.avg("review_score").cast("double").alias("review_score")))
     delivered = F.col("order_delivered_customer_date")
     base = orders.distinct()
     facts = (base.join(buyers.select("customer_id", "customer_state"), "customer_id", "left")

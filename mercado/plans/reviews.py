@@ -18,7 +18,8 @@ ESTIMATED = "order_estimated_delivery_date"
 def review_score_by_delivery(reviews: DataFrame, orders: DataFrame) -> DataFrame:
     """Mean review score and the low and five-star shares per delivery
     outcome (not delivered, late, on time, early) of the reviewed order."""
-    rows = reviews.distinct().join(orders.distinct(), "order_id")
+    rows = (reviews.select("review_id", "order_id", "review_score").distinct()
+            .join(orders.select("order_id", DELIVERED, ESTIMATED).distinct(), "order_id"))
     ahead = day_span(ESTIMATED, DELIVERED)
     outcome = (F.when(F.col(DELIVERED).isNull(), "not_delivered").when(ahead < 0, "late")
                .when(ahead > 0, "early").otherwise("on_time"))
