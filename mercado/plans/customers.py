@@ -22,7 +22,8 @@ def _person_orders(orders: DataFrame, buyers: DataFrame, timed: bool) -> DataFra
 
 
 def _paid_per_order(payments: DataFrame) -> DataFrame:
-    return payments.distinct().groupBy("order_id").agg(F.sum("payment_value").alias("_paid"))
+    return (payments.select("order_id", "payment_sequential", "payment_value").distinct()
+            .groupBy("order_id").agg(F.sum("payment_value").alias("_paid")))
 
 
 def _paid_per_person(person_orders: DataFrame, payments: DataFrame) -> DataFrame:

@@ -88,9 +88,9 @@ def state_order_value_per_order(payments: DataFrame, orders: DataFrame,
                                 buyers: DataFrame) -> DataFrame:
     """Revenue per buyer state (trimmed, upper-cased) with the mean per
     distinct order; repeated rows count once."""
-    order_value = (payments.distinct().groupBy("order_id")
-                   .agg(F.sum("payment_value").alias("value")))
-    placed = orders.distinct().select("order_id", "customer_id")
+    order_value = (payments.select("order_id", "payment_sequential", "payment_value").distinct()
+                   .groupBy("order_id").agg(F.sum("payment_value").alias("value")))
+    placed = orders.select("order_id", "customer_id").distinct()
     joined = (placed.join(order_value, "order_id")
               .join(buyers.select("customer_id", upper_trim("customer_state").alias("state")),
                     "customer_id"))
