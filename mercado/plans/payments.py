@@ -155,9 +155,9 @@ def payment_reconciliation(payments: DataFrame, lines: DataFrame,
                            tolerance: str = "0.01") -> DataFrame:
     """Orders whose paid total and billed total (price plus freight, NULL
     freight as 0) differ by more than ``tolerance`` or lack one side."""
-    paid = payments.distinct().groupBy("order_id").agg(
+    paid = payments.select("order_id", "payment_sequential", "payment_value").distinct().groupBy("order_id").agg(
         F.sum("payment_value").cast("decimal(38,2)").alias("paid"))
-    billed = lines.distinct().groupBy("order_id").agg(
+    billed = lines.select("order_id", "order_item_id", "price", "freight_value").distinct().groupBy("order_id").agg(
         F.sum(F.col("price") + F.coalesce("freight_value", F.lit(0))).cast("decimal(38,2)")
         .alias("billed"))
     both = paid.join(billed, "order_id", "full_outer")

@@ -17,13 +17,13 @@ MONEY = "decimal(38,2)"
 
 
 def _line_totals(lines: DataFrame) -> DataFrame:
-    return lines.distinct().groupBy("order_id").agg(
+    return lines.select("order_id", "order_item_id", "price", "freight_value").distinct().groupBy("order_id").agg(
         F.count("*").alias("_items"), F.sum("price").alias("_price"),
         F.sum("freight_value").alias("_freight"))
 
 
 def _paid_totals(payments_df: DataFrame) -> DataFrame:
-    return payments_df.distinct().groupBy("order_id").agg(
+    return payments_df.select("order_id", "payment_sequential", "payment_value").distinct().groupBy("order_id").agg(
         F.sum("payment_value").alias("_paid"), F.count("*").alias("_payment_rows"))
 
 
@@ -35,7 +35,8 @@ def daily_order_kpis(orders: DataFrame, buyers: DataFrame, lines: DataFrame,
     Lines and payments are summed per order before they meet the orders, so
     the largest tables shrink to one row per order ahead of the join.
     """
-    placed = (orders.distinct().where(F.col(PURCHASE).isNotNull())
+    placed = (orders.select("order_id", "customer_id", PURCHASE).distinct()
+              .where(F.col(PURCHASE).isNotNull())
               .select("order_id", "customer_id", calendar_date(PURCHASE).alias("purchase_date")))
     facts = (placed.join(_line_totals(lines), "order_id", "left")
              .join(_paid_totals(payments_df), "order_id", "left")

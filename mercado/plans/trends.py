@@ -182,7 +182,7 @@ def peak_sale_days(orders: DataFrame, payments: DataFrame, n: int = 10) -> DataF
     and their ratio to the median daily order count."""
     timed = (orders.where(F.col(PURCHASE).isNotNull())
              .select("order_id", calendar_date(PURCHASE).alias("purchase_date")).distinct())
-    paid = (payments.distinct().groupBy("order_id")
+    paid = (payments.select("order_id", "payment_sequential", "payment_value").distinct().groupBy("order_id")
             .agg(F.sum("payment_value").alias("_paid")))
     # An order id seen on two dates belongs to both; its payments count on each.
     daily = (timed.join(paid, "order_id", "left").groupBy("purchase_date")
