@@ -3,11 +3,11 @@ scores, monthly cohorts, identities and address histories."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercado.functions import clean_city, day_span, month_diff, month_start, upper_trim
-from mercado.operators import global_position
+from mercado.operators import global_position, grand_total
 
 PURCHASE = "order_purchase_timestamp"
 PERSON = "customer_unique_id"
@@ -15,7 +15,9 @@ MONEY = "decimal(38,2)"
 
 
 def _person_orders(orders: DataFrame, buyers: DataFrame, timed: bool) -> DataFrame:
-    placed = orders.distinct()
+    # Copies of an order are equal rows; deduping the columns the callers use
+    # is exact and keeps the scan to them.
+    placed = orders.select("order_id", "customer_id", PURCHASE).distinct()
     if timed:
         placed = placed.where(F.col(PURCHASE).isNotNull())
     return placed.join(buyers, "customer_id")
@@ -115,21 +117,41 @@ def person_identity_map(buyers: DataFrame, orders: DataFrame) -> DataFrame:
 
 def person_address_history(orders: DataFrame, buyers: DataFrame) -> DataFrame:
     """Versioned delivery addresses per person: a new version starts at every
-    order whose address differs from the previous order's."""
+    order whose address differs from the previous order's.
+
+    No step gathers one person's orders in a task, so a person with a huge
+    share of all orders costs no more than anyone else.  Rows get their
+    global position in (person, purchase time, order id) order; each row
+    meets its predecessor by an equi-join on position, which marks the rows
+    that start a version.  The starts are numbered the same way, and a
+    version's orders run from its start to the next start: the first row of
+    every person is a start, so the next start also ends a person's last
+    version."""
     po = _person_orders(orders, buyers, timed=True).select(
         PERSON, "order_id", PURCHASE,
         F.col("customer_zip_code_prefix").alias("zip_code_prefix"),
         clean_city("customer_city").alias("city"), upper_trim("customer_state").alias("state"))
-    w = Window.partitionBy(PERSON).orderBy(PURCHASE, "order_id")
     address = F.struct("zip_code_prefix", "city", "state")
-    changed = F.coalesce(~F.lag(address).over(w).eqNullSafe(address), F.lit(True))
-    versioned = (po.withColumn("_new", changed.cast("int"))
-                 .withColumn("version", F.sum("_new").over(w).cast("int")))
-    periods = versioned.groupBy(PERSON, "version", "zip_code_prefix", "city", "state").agg(
-        F.min(PURCHASE).alias("valid_from"), F.count("*").alias("orders"))
-    pw = Window.partitionBy(PERSON).orderBy("version")
-    return (periods.withColumn("valid_to", F.lead("valid_from").over(pw))
-            .withColumn("is_current", F.col("valid_to").isNull())
-            .select(PERSON, "version", "valid_from", "valid_to", "zip_code_prefix", "city",
-                    "state", "orders", "is_current")
+    ranked = global_position(po, [F.col(PERSON), F.col(PURCHASE), F.col("order_id")], "_pos")
+    previous = ranked.select((F.col("_pos") + 1).alias("_pos"), F.col(PERSON).alias("_prev_person"),
+                             address.alias("_prev_address"))
+    is_start = (F.col("_prev_person").isNull() | (F.col("_prev_person") != F.col(PERSON))
+                | ~F.col("_prev_address").eqNullSafe(address))
+    starts = (ranked.join(previous, "_pos", "left").where(is_start)
+              .select(PERSON, "_pos", PURCHASE, "zip_code_prefix", "city", "state"))
+    numbered = global_position(starts, [F.col("_pos")], "_spos")
+    first = numbered.groupBy(PERSON).agg(F.min("_spos").alias("_first"))
+    following = numbered.select((F.col("_spos") - 1).alias("_spos"),
+                                F.col(PERSON).alias("_next_person"), F.col("_pos").alias("_next_pos"),
+                                F.col(PURCHASE).alias("_next_from"))
+    total = grand_total(ranked, F.count("*"))
+    same_person = F.coalesce(F.col("_next_person") == F.col(PERSON), F.lit(False))
+    return (numbered.join(following, "_spos", "left").join(first, PERSON)
+            .select(PERSON, (F.col("_spos") - F.col("_first") + 1).cast("int").alias("version"),
+                    F.col(PURCHASE).alias("valid_from"),
+                    F.when(same_person, F.col("_next_from")).alias("valid_to"),
+                    "zip_code_prefix", "city", "state",
+                    (F.coalesce("_next_pos", total) - F.col("_pos")).cast("long").alias("orders"),
+                    (~same_person).alias("is_current"))
             .orderBy(PERSON, "version"))
+
