@@ -6,11 +6,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from mercado.functions import instant_wall_clock, wall_clock_instant
+from mercado.operators import global_position, grand_total
 from mercado.plans.pipeline import daily_order_kpis
 from mercado.sources import ORDER_STATUSES, SCHEMAS
 from mercado.sources.upsert import VersionedTable, input_order, latest_per_key, merge_latest
@@ -170,14 +171,28 @@ def stream_buyer_sessions(spark: SparkSession, source: str, buyers: DataFrame, o
         return facts.join(people, "customer_id")
 
     def compute(rows):
-        w = Window.partitionBy("customer_unique_id").orderBy(PURCHASE, "order_id")
-        starts = F.coalesce(F.col(PURCHASE) >= F.lag(PURCHASE).over(w) + gap, F.lit(True))
-        numbered = rows.withColumn("_session", F.sum(starts.cast("int")).over(w))
-        return (numbered.groupBy("customer_unique_id", "_session").agg(
-            F.min(PURCHASE).alias("session_start"), F.max(PURCHASE).alias("_last"),
-            F.count_distinct("order_id").alias("orders"))
-            .select("customer_unique_id", "session_start", (F.col("_last") + gap).alias("session_end"),
-                    "orders"))
+        # Rows are placed by global position in (person, time, order id)
+        # order and meet their predecessor by an equi-join on position, so
+        # one person's orders never have to meet in a single task.
+        person = "customer_unique_id"
+        ranked = global_position(rows.select(person, "order_id", PURCHASE).distinct(),
+                                 [F.col(person), F.col(PURCHASE), F.col("order_id")], "_pos")
+        previous = ranked.select((F.col("_pos") + 1).alias("_pos"), F.col(person).alias("_pp"),
+                                 F.col(PURCHASE).alias("_pt"))
+        is_start = (F.col("_pp").isNull() | (F.col("_pp") != F.col(person))
+                    | (F.col(PURCHASE) >= F.col("_pt") + gap))
+        starts = (ranked.join(previous, "_pos", "left").where(is_start)
+                  .select(person, "_pos", PURCHASE))
+        numbered = global_position(starts, [F.col("_pos")], "_spos")
+        following = numbered.select((F.col("_spos") - 1).alias("_spos"),
+                                    F.col("_pos").alias("_next_pos"))
+        last_pos = F.coalesce("_next_pos", grand_total(ranked, F.count("*"))) - 1
+        last = ranked.select(F.col("_pos").alias("_last_pos"), F.col(PURCHASE).alias("_last"))
+        return (numbered.join(following, "_spos", "left").withColumn("_last_pos", last_pos)
+                .join(last, "_last_pos")
+                .select(person, F.col(PURCHASE).alias("session_start"),
+                        (F.col("_last") + gap).alias("session_end"),
+                        (F.col("_last_pos") - F.col("_pos") + 1).alias("orders")))
 
     def factory(stream):
         return RestatedTable(spark, os.path.join(out, "sessions"), ["customer_unique_id"], keyed,

@@ -37,7 +37,10 @@ class RestatedTable:
         self.fact_columns, self.dedupe = list(fact_columns), list(dedupe)
         self.facts_path = os.path.join(path, "facts")
         self.fact_schema = sample.select(*self.fact_columns).schema
-        out_schema = compute(keyed(sample.select(*self.fact_columns).limit(0))).schema
+        # The output schema comes from an empty batch of facts, so ``compute``
+        # may use steps that only batch queries allow (checkpoints).
+        empty = spark.createDataFrame([], self.fact_schema)
+        out_schema = compute(keyed(empty)).schema
         self.output = VersionedTable(spark, os.path.join(path, "output"), out_schema)
 
     def _facts(self, exclude: str | None = None) -> DataFrame | None:

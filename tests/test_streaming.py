@@ -165,3 +165,12 @@ def test_late_order_cutoff_one_batch_counts_every_order(spark, sample, scratch):
                                .cast("timestamp_ntz").alias("w"))
                 .agg(F.count_distinct("order_id")))
     assert same_rows([(r[0], r[2]) for r in rows_of(result)], rows_of(expected), ordered=False)
+
+
+def test_buyer_sessions_across_batches_equal_one_batch(spark, sample, scratch):
+    buyers = read_table(spark, sample, "buyers")
+    result = _arrive_in_two_runs(sample, "shop_orders", scratch, lambda s, o: streams.stream_buyer_sessions(
+        spark, s, buyers, o, max_files_per_trigger=1))
+    whole = streams.stream_buyer_sessions(spark, sample, buyers, os.path.join(scratch, "whole"))
+    assert rows_of(result) == rows_of(whole)
+    assert result.count() > 0
