@@ -325,3 +325,44 @@ def test_recommendations_cover_every_buyer(spark, sample, t):
     assert recs.select("customer_unique_id").distinct().count() == persons.count()
     assert recs.groupBy("customer_unique_id").count().where("count != 10").count() == 0
     assert recs.select("customer_unique_id", "product_id").distinct().count() == recs.count()
+
+
+def test_address_history_equals_brute_force_on_made_up_rows(spark):
+    """Made-up orders and buyers: one person with most of the orders and an
+    address that keeps changing, ties in purchase time, a repeated order row,
+    an order without a purchase time, and persons with a single order."""
+    from mercado.plans.customers import person_address_history
+    from mercado.sources import SCHEMAS
+
+    rng = np.random.default_rng(11)
+    t0 = datetime.datetime(2018, 1, 1)
+    addresses = [(1001, "Sao Paulo", "sp"), (1001, "são  paulo", "SP "), (2002, "Rio", "RJ")]
+    buyers, orders, truth = [], [], defaultdict(list)
+    for c in range(40):
+        person = "hot" if c < 30 else f"p{c}"
+        zip_code, city, state = addresses[int(rng.integers(0, 3))]
+        buyers.append((f"c{c:03d}", person, zip_code, city, state))
+        for k in range(int(rng.integers(1, 4))):
+            oid = f"o{c:03d}{k}"
+            when = t0 + datetime.timedelta(hours=int(rng.integers(0, 50)))
+            orders.append((oid, f"c{c:03d}", "delivered", when, None, None, None, t0))
+            truth[person].append((when, oid, (zip_code, " ".join(city.lower().replace("ã", "a").split()),
+                                              state.strip().upper())))
+    orders.append(orders[0])
+    orders.append(("onull", "c000", "created", None, None, None, None, t0))
+    got = person_address_history(spark.createDataFrame(orders, SCHEMAS["shop_orders"]),
+                                 spark.createDataFrame(buyers, SCHEMAS["buyers"])).collect()
+    expected = []
+    for person in sorted(truth):
+        rows = sorted(truth[person])
+        versions = []
+        for when, _, address in rows:
+            if versions and versions[-1][1] == address:
+                versions[-1][2] += 1
+            else:
+                versions.append([when, address, 1])
+        for i, (when, address, n) in enumerate(versions):
+            last = i == len(versions) - 1
+            expected.append((person, i + 1, when, None if last else versions[i + 1][0],
+                             *address, n, last))
+    assert [tuple(r) for r in got] == expected
