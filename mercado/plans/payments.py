@@ -125,7 +125,8 @@ def order_value_percentiles(payments: DataFrame) -> DataFrame:
     The totals are ranked with a distributed global sort, so no group's
     values are ever gathered into one task.
     """
-    distinct_rows = payments.distinct()
+    distinct_rows = payments.select("order_id", "payment_sequential", "payment_type",
+                                    "payment_value").distinct()
     totals = distinct_rows.groupBy("order_id").agg(
         F.sum("payment_value").alias("order_total"))
     first_types = (distinct_rows.where(F.col("payment_sequential") == 1)
