@@ -101,7 +101,9 @@ def stream_late_order_cutoff(spark: SparkSession, source: str, out: str, delay:
     within ``delay`` of the latest purchase time of the earlier batches is
     always counted; a row at or before the watermark is dropped (Spark checks
     arriving rows against the watermark one batch after setting it, so that
-    the chained repeat filter and hourly count agree).  Rows without a
+    the chained repeat filter and hourly count agree; a run that drains its
+    input ends with an empty batch that moves the watermark, so a restarted
+    run checks new rows against everything seen before).  Rows without a
     purchase time are dropped and repeated order rows count once.  Repeat
     keys and open hours stay in the state store only until the watermark
     passes them, so state stays bounded however long the stream runs.  Each

@@ -106,26 +106,21 @@ def test_payment_totals_rerun_batch_changes_nothing(spark, sample, scratch):
     assert result.agg(F.sum("payments")).first()[0] == p.count()
 
 
-def test_late_order_cutoff_keeps_recent_and_drops_stale_rows(spark, sample, scratch):
-    # Small files: late rows then trail the latest purchase time by more
-    # than the spacing of two batches.
-    parts = 20
-    data = pq.read_table(os.path.join(sample, "shop_orders.parquet"))
-    folder = os.path.join(scratch, "source", "shop_orders.parquet")
-    os.makedirs(folder)
-    step = -(-data.num_rows // parts)
-    batches = []
-    for i in range(parts):
-        chunk = data.slice(i * step, step)
-        path = os.path.join(folder, f"part-{i:03d}.parquet")
-        pq.write_table(chunk, path)
-        os.utime(path, (time.time() + i, time.time() + i))
-        batches.append([(o, t) for o, t in zip(chunk.column("order_id").to_pylist(),
-                                                chunk.column("order_purchase_timestamp").to_pylist())
-                        if t is not None])
-    result = streams.stream_late_order_cutoff(spark, os.path.join(scratch, "source"),
-                                              os.path.join(scratch, "out"), "2 days", 1)
-    delay = datetime.timedelta(days=2)
+def _arrival_keys(paths):
+    """(order_id, purchase time) of each file's rows with a purchase time."""
+    out = []
+    for path in paths:
+        chunk = pq.read_table(path)
+        out.append([(o, t) for o, t in zip(chunk.column("order_id").to_pylist(),
+                                           chunk.column("order_purchase_timestamp").to_pylist())
+                    if t is not None])
+    return out
+
+
+def _check_cutoff_bounds(result, batches, delay):
+    """Rows within ``delay`` of the latest purchase time of earlier files are
+    counted; rows at or before the watermark of two files back are not; the
+    rest may go either way.  Returns the keys that must have been dropped."""
     seen_max = [None]
     for rows in batches:
         tops = [t for _, t in rows] + ([seen_max[-1]] if seen_max[-1] else [])
@@ -139,8 +134,6 @@ def test_late_order_cutoff_keeps_recent_and_drops_stale_rows(spark, sample, scra
                 kept.add(key)
             elif stale is None or key[1] > stale - delay:
                 maybe.add(key)
-    dropped = {key for rows in batches for key in rows} - kept - maybe
-    assert dropped, "the split must contain rows behind the cutoff"
 
     def hourly(keys):
         counts = defaultdict(int)
@@ -149,12 +142,33 @@ def test_late_order_cutoff_keeps_recent_and_drops_stale_rows(spark, sample, scra
         return counts
 
     low, high = hourly(kept), hourly(kept | maybe)
-    got = {r["window_start"]: r["orders"] for r in result.collect()}
-    assert all(r["window_end"] - r["window_start"] == datetime.timedelta(hours=1)
-               for r in result.collect())
+    rows = result.collect()
+    got = {r["window_start"]: r["orders"] for r in rows}
+    assert all(r["window_end"] - r["window_start"] == datetime.timedelta(hours=1) for r in rows)
     assert set(got) <= set(high)
     for hour, n in high.items():
         assert low.get(hour, 0) <= got.get(hour, 0) <= n
+    return {key for rows in batches for key in rows} - kept - maybe
+
+
+def test_late_order_cutoff_keeps_recent_and_drops_stale_rows(spark, sample, scratch):
+    # Small files: late rows then trail the latest purchase time by more
+    # than the spacing of two batches.
+    parts = 20
+    data = pq.read_table(os.path.join(sample, "shop_orders.parquet"))
+    folder = os.path.join(scratch, "source", "shop_orders.parquet")
+    os.makedirs(folder)
+    step = -(-data.num_rows // parts)
+    paths = []
+    for i in range(parts):
+        path = os.path.join(folder, f"part-{i:03d}.parquet")
+        pq.write_table(data.slice(i * step, step), path)
+        os.utime(path, (time.time() + i, time.time() + i))
+        paths.append(path)
+    result = streams.stream_late_order_cutoff(spark, os.path.join(scratch, "source"),
+                                              os.path.join(scratch, "out"), "2 days", 1)
+    dropped = _check_cutoff_bounds(result, _arrival_keys(paths), datetime.timedelta(days=2))
+    assert dropped, "the split must contain rows behind the cutoff"
 
 
 def test_late_order_cutoff_one_batch_counts_every_order(spark, sample, scratch):
@@ -174,3 +188,11 @@ def test_buyer_sessions_across_batches_equal_one_batch(spark, sample, scratch):
     whole = streams.stream_buyer_sessions(spark, sample, buyers, os.path.join(scratch, "whole"))
     assert rows_of(result) == rows_of(whole)
     assert result.count() > 0
+
+
+def test_late_order_cutoff_survives_restart(spark, sample, scratch):
+    result = _arrive_in_two_runs(sample, "shop_orders", scratch, lambda s, o: streams.stream_late_order_cutoff(
+        spark, s, o, "2 days", 1))
+    staged = os.path.join(scratch, "staged", "shop_orders.parquet")
+    paths = [os.path.join(staged, n) for n in sorted(os.listdir(staged))]
+    _check_cutoff_bounds(result, _arrival_keys(paths), datetime.timedelta(days=2))
