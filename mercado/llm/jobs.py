@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercado.llm import archive, language, packing, token_counts, token_files, toxicity
+from mercado.llm import archive, language, line_dedup, packing, shingle_join, token_counts, token_files, toxicity
 from mercado.llm.neighbours import PermutationIndex
 from mercado.llm.tokens import tokenizer_file
 from mercado.session import new_run_folder
@@ -81,3 +81,16 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Training sequences of up to 4096 tokens from all documents."""
     packed = packing.pack(read(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=2, longest=4096)
     return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    target = new_run_folder(spark, "near_duplicates")
+    return shingle_join.near_duplicate_groups(read(spark, folder, "documents"), target, width=4, percent=85)
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that repeat an earlier line."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    lines = line_dedup.repeated_lines(documents, new_run_folder(spark, "repeated_lines"))
+    return line_dedup.remove_lines(documents, lines)

@@ -7,6 +7,7 @@ word gets a 64-bit hash; a shingle's hash combines those of its words in order.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -89,3 +90,30 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
 def utf8(text: str | None) -> bytes:
     """UTF-8 bytes of a text; none for NULL."""
     return text.encode("utf-8", "replace") if text else b""
+
+
+def groups_of_texts(texts: Iterable[bytes], size: int = 1 << 19) -> Iterator[list[bytes]]:
+    """Lists of neighbouring texts with about ``size`` bytes in all."""
+    group, held = [], 0
+    for text in texts:
+        group.append(text)
+        held += len(text) + 1
+        if held >= size:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group
+
+
+def words_of_texts(group: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of all texts of a group, and where each text's words begin in
+    them, with their number at the end."""
+    if len(group) == 1:
+        words = word_hashes(group[0])
+        return words, np.array([0, len(words)])
+    data = b" ".join(group)
+    words = word_hashes(data)
+    is_word = _IS_WORD[np.frombuffer(data, dtype=np.uint8)]
+    begins = np.flatnonzero(is_word & np.append(True, ~is_word[:-1]))
+    offsets = np.cumsum([0, *(len(text) + 1 for text in group)])
+    return words, np.searchsorted(begins, offsets)

@@ -18,6 +18,7 @@ import numpy as np
 _PIECES = re.compile(r"\s+(?!\S)|\s?\S+")
 #: A word of Latin letters that are one character in every Unicode normal form
 #: in use, and the marks after it.
+_SPACE_AFTER_SPACE = re.compile(r"\s[ \n]")
 _WORD_AND_MARKS = re.compile("( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,;:!?]*)")
 _LONGEST_KEPT = 100
 
@@ -38,25 +39,31 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class _KnownPieces(dict):
-    """Ids of pieces as little-endian 32-bit bytes, filled on first use."""
+class _Pieces(dict):
+    """Ids of pieces as little-endian 32-bit bytes, filled on first use.  Pieces
+    that don't begin with a line break stand for themselves after ``before``."""
 
-    def __init__(self, tokenizer):
+    def __init__(self, tokenizer, before: str = ""):
         ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-        self.ids, self.tokenize = ids, tokenizer.model.tokenize
+        self.ids, self.tokenize, self.before = ids, tokenizer.model.tokenize, before
         self.lower, self.spaceless = ids("A") == ids("a"), ids(" a") == ids("a")
+        self.marks = {"": b""}
 
-    def __missing__(self, piece: str) -> bytes:
+    def find(self, piece: str) -> bytes:
         word = _WORD_AND_MARKS.fullmatch(piece)
-        if word and word[2]:
-            found = self[word[1]] + self[word[2]]
-        elif word:  # letters alone are one pre-token, which the model takes as it is
-            text = piece.lower() if self.lower else piece
-            text = text.lstrip(" ") if self.spaceless else text
-            letters = text.encode().decode("latin-1").translate(_BYTE_LETTERS)
-            found = b"".join([t.id.to_bytes(4, "little") for t in self.tokenize(letters)])
-        else:
-            found = np.array(self.ids(piece), dtype="<u4").tobytes()
+        if not word:
+            return np.array(self.ids(piece), dtype="<u4").tobytes()
+        # Letters alone are one pre-token, which the model takes as it is.
+        text = word[1].lower() if self.lower else word[1]
+        text = text.lstrip(" ") if self.spaceless else text
+        letters = text.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        found = b"".join([t.id.to_bytes(4, "little") for t in self.tokenize(letters)])
+        if word[2] and word[2] not in self.marks:
+            self.marks[word[2]] = np.array(self.ids(word[2]), dtype="<u4").tobytes()
+        return found + self.marks[word[2]]
+
+    def __missing__(self, piece: str) -> bytes:
+        found = self.find(piece if piece[:1] == "\n" else self.before + piece)
         if len(piece) <= _LONGEST_KEPT:
             self[piece] = found
         return found
@@ -77,7 +84,7 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.keep = keep
-        self.known = _KnownPieces(self.tokenizer)
+        self.plain, self.spaced = _Pieces(self.tokenizer), _Pieces(self.tokenizer, before=" ")
         #: Texts with these are encoded whole: white space to Python's ``\\s``
         #: alone, and special tokens, which end the text before them.
         self.whole = [*"\x1c\x1d\x1e\x1f",
@@ -88,10 +95,17 @@ class PieceEncoder:
         if not text:
             return np.empty(0, dtype="<u4")
         if any(mark in text for mark in self.whole):
-            return np.array(self.known.ids(text), dtype="<u4")
-        if len(self.known) > self.keep:
-            self.known.clear()
-        return np.frombuffer(b"".join(map(self.known.__getitem__, _PIECES.findall(text))), dtype="<u4")
+            return np.array(self.plain.ids(text), dtype="<u4")
+        if len(self.plain) + len(self.spaced) > self.keep:
+            self.plain, self.spaced = _Pieces(self.tokenizer), _Pieces(self.tokenizer, before=" ")
+        if self.plain.spaceless:
+            found = map(self.plain.__getitem__, text.split())
+        elif _SPACE_AFTER_SPACE.search(text):
+            found = map(self.plain.__getitem__, _PIECES.findall(text))
+        else:  # the same pieces, cut faster
+            first, *rest = text.replace("\n", " \n").split(" ")
+            found = [self.plain[first], *map(self.spaced.__getitem__, rest)]
+        return np.frombuffer(b"".join(found), dtype="<u4")
 
 
 @lru_cache(maxsize=1)
