@@ -13,7 +13,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercado.llm import archive, language, line_dedup, packing, shingle_join, token_counts, token_files, toxicity
+from mercado.llm import (
+    archive, decontamination, language, line_dedup, packing, shingle_join, token_counts, token_files, toxicity,
+)
 from mercado.llm.neighbours import PermutationIndex
 from mercado.llm.tokens import tokenizer_file
 from mercado.session import new_run_folder
@@ -94,3 +96,8 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     documents = read(spark, folder, "documents").select("doc_id", "text")
     lines = line_dedup.repeated_lines(documents, new_run_folder(spark, "repeated_lines"))
     return line_dedup.remove_lines(documents, lines)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents."""
+    return decontamination.find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))

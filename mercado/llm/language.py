@@ -73,10 +73,11 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, cosine to its nearest centroid and whether that is too
-        far.  Texts without a letter are ``UNKNOWN``, score 0 and rejected."""
+        far.  Texts without a letter are ``UNKNOWN``, score 0 and rejected; if no
+        language was learned, all others are ``UNKNOWN`` but not rejected."""
         counts = gram_counts(text)
         if counts is None or not self.langs:
-            return UNKNOWN, 0.0, True
+            return UNKNOWN, 0.0, counts is None
         cosines = self.centroids @ self.vector(counts)
         best = int(cosines.argmax())
         score = float(np.clip(cosines[best], 0, 1))

@@ -23,23 +23,30 @@ from pyspark.sql import functions as F
 from mercado.llm.texts import groups_of_texts, mix, utf8, words_of_texts
 from mercado.llm.workers import share_package
 
-_CELLS = 21
+CELLS = 21
 _SLICES = 64
 #: Rows that may be sent to all executors at once.
 BROADCAST_ROWS = 2_000_000
-
+#: Makes the parts of a text that are compared.
 Splitter = Callable[[str], list[str]]
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(1 << _CELLS, dtype=np.int64)
-    for batch in batches:
-        for group in groups_of_texts(utf8(text.as_py()).lower() for text in batch["text"]):
-            words, _ = words_of_texts(group)
-            counts += np.bincount((words >> np.uint64(64 - _CELLS)).astype(np.int64), minlength=len(counts))
-    parts = np.minimum(counts, 2**31 - 1).astype("<i4").reshape(_SLICES, -1)
-    yield pa.record_batch({"slice": pa.array(range(_SLICES), pa.int32()),
-                           "counts": pa.array([p.tobytes() for p in parts], pa.binary())})
+def word_cells(words: np.ndarray) -> np.ndarray:
+    """The hash cell of each word."""
+    return (words >> np.uint64(64 - CELLS)).astype(np.int64)
+
+
+def _word_counts(prepare: Callable[[bytes], bytes]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << CELLS, dtype=np.int64)
+        for batch in batches:
+            for group in groups_of_texts(prepare(utf8(text.as_py())) for text in batch["text"]):
+                words, _ = words_of_texts(group)
+                counts += np.bincount(word_cells(words), minlength=len(counts))
+        parts = np.minimum(counts, 2**31 - 1).astype("<i4").reshape(_SLICES, -1)
+        yield pa.record_batch({"slice": pa.array(range(_SLICES), pa.int32()),
+                               "counts": pa.array([p.tobytes() for p in parts], pa.binary())})
+    return run
 
 
 def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,11 +59,12 @@ def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"slice": pa.array(list(totals), pa.int32()), "rarity": pa.array(coarse, pa.binary())})
 
 
-def word_rarity(texts: DataFrame) -> np.ndarray:
-    """How common the words of all ``text`` are, by hash cell: two million bytes
-    whatever the size of the input."""
+def word_rarity(texts: DataFrame, prepare: Callable[[bytes], bytes] = bytes.lower) -> np.ndarray:
+    """How common the words of all ``text`` are, by hash cell, in quarter powers of
+    two: two million bytes whatever the size of the input.  ``prepare`` turns a text
+    into words between white space."""
     share_package(texts.sparkSession)
-    rows = (texts.select("text").mapInArrow(_word_counts, "slice int, counts binary")
+    rows = (texts.select("text").mapInArrow(_word_counts(prepare), "slice int, counts binary")
             .repartition(_SLICES // 8, "slice").mapInArrow(_add_counts, "slice int, rarity binary").collect())
     return np.frombuffer(b"".join(row["rarity"] for row in sorted(rows, key=lambda r: r["slice"])), dtype=np.uint8)
 
@@ -76,7 +84,7 @@ def shingle_sets(group: list[bytes], width: int, rarity: np.ndarray) -> tuple[np
     size = np.maximum(counts - width_of + 1, 0) * (counts > 0)
     text = np.repeat(np.arange(len(counts)), size)
     first = begins[text] + np.arange(len(text)) - np.repeat(np.cumsum(size) - size, size)
-    common = rarity[(words >> np.uint64(64 - _CELLS)).astype(np.int64)]
+    common = rarity[word_cells(words)]
     hashes, rarest = width_of[text].astype(np.uint64), np.full(len(text), 255, dtype=np.uint8)
     for i in range(width):
         inside = i < width_of[text] if (counts < width).any() else slice(None)
