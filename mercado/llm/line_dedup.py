@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from mercado.llm import set_join
 
 
+_PARITY_WORDS = 2
+
+
 def _lines(text: str) -> list[str]:
     return text.split("\n")
 
@@ -36,31 +39,30 @@ def repeated_lines(documents: DataFrame, folder: str, width: int = 5, percent: i
         rows.write.parquet(os.path.join(folder, name))
         return spark.read.parquet(os.path.join(folder, name))
 
-    rarity = set_join.word_rarity(texts)
-    profiles = written(set_join.profile_sets(texts, _lines, width, percent, rarity), "profiles")
-    met = written(set_join.meetings(profiles), "meetings")
-    lines = profiles.filter("size > 0").select("set_id", F.struct("id", "part").alias("at"))
+    profiles = set_join.SetProfiles(texts, os.path.join(folder, "profiles"), _lines, width, percent, _PARITY_WORDS)
+    lines = profiles.sets.filter("size > 0").select("set_id", F.struct("id", "part").alias("at"))
     first = written(lines.groupBy("set_id").agg(F.min("at").alias("first")), "first_lines")
 
     def later(pairs: DataFrame, name: str) -> DataFrame:
         """Sets whose first line is after that of a set which they match."""
-        sets = written(set_join.whole_sets(texts, profiles, pairs, _lines, width, rarity), f"sets_{name}")
+        sets = written(set_join.whole_sets(profiles, pairs), f"sets_{name}")
         side = lambda key, place: first.select(F.col("set_id").alias(key), F.col("first").alias(place))
         return (set_join.matching(pairs, sets, percent).join(side("a", "x"), "a").join(side("b", "y"), "b")
                 .select(F.when(F.col("x") > F.col("y"), F.col("a")).otherwise(F.col("b")).alias("set_id")).distinct())
 
-    led = written(set_join.pairs_with_leader(met, percent), "first_pairs")
+    led = written(set_join.pairs_with_leader(profiles.met, percent), "first_pairs")
     repeats = written(later(led, "first"), "first_repeats")
-    state = (met.select("set_id").distinct().join(first, "set_id")
+    state = (profiles.state().join(first, "set_id")
              .join(repeats.withColumn("repeats", F.lit(True)), "set_id", "left"))
     unsettled = F.col("x.repeats").isNull() & (F.col("y.first") < F.col("x.first"))
-    further = set_join.open_pairs(met, state, unsettled, percent)
+    further = set_join.open_pairs(profiles.met, state, unsettled, percent, _PARITY_WORDS)
     further = written(further.join(led, ["a", "b"], "left_anti"), "further_pairs")
     if not further.isEmpty():
         repeats = repeats.union(later(further, "further"))
 
     marked = first.join(repeats.distinct().withColumn("repeats", F.lit(True)), "set_id", "left")
     return (lines.join(marked, "set_id").filter(F.col("repeats").isNotNull() | (F.col("at") > F.col("first")))
+            .filter(F.col("at.id") != set_join.NO_ID)
             .select(F.col("at.id").alias("doc_id"), F.col("at.part").alias("line")).distinct())
 
 

@@ -27,6 +27,12 @@ CELLS = 21
 _SLICES = 64
 #: Rows that may be sent to all executors at once.
 BROADCAST_ROWS = 2_000_000
+#: Stands for a NULL id.
+NO_ID = -1 << 63
+_BUCKETS = 1024
+#: Rarity from which a shingle's sets may not fit one task: words that occur
+#: 200,000 times or more.
+_TOO_COMMON = np.uint64(70)
 #: Makes the parts of a text that are compared.
 Splitter = Callable[[str], list[str]]
 
@@ -99,45 +105,157 @@ def shingle_sets(group: list[bytes], width: int, rarity: np.ndarray) -> tuple[np
     return shingles[new], np.searchsorted(text[new], np.arange(len(counts) + 1))
 
 
-def profile_sets(texts: DataFrame, split: Splitter, width: int, percent: int, rarity: np.ndarray) -> DataFrame:
-    """One row per part that ``split`` makes of each ``text``: ``id`` and ``part``
-    (its number), ``set_id`` (a hash of the whole set), ``size`` and ``prefix``,
-    which only the first of equal sets in a task has.  Sets without words have
-    size 0 and no prefix."""
-    share_package(texts.sparkSession)
-    shared = texts.sparkSession.sparkContext.broadcast(rarity)
+def _parity(shingles: np.ndarray, begins: np.ndarray, words: int) -> np.ndarray:
+    """``words`` 64-bit words per set with a bit per hash cell, set if the cell holds
+    an odd number of the set's shingles.  Bits that differ between two sets are
+    shingles that only one of them has."""
+    bits = 64 * words
+    owner = np.repeat(np.arange(len(begins) - 1), np.diff(begins))
+    cell = (mix(shingles) >> np.uint64(32)).astype(np.int64) % bits
+    odd = np.bincount(owner * bits + cell, minlength=(len(begins) - 1) * bits) % 2
+    return np.packbits(odd.astype(np.uint8).reshape(-1, bits), axis=1, bitorder="little").view("<i8")
+
+
+_POSTING = np.dtype([("shingle", "<i8"), ("set_id", "<i8"), ("size", "<i4"), ("place", "<i4")])
+
+
+def _set_type(parity_words: int) -> np.dtype:
+    return np.dtype([("id", "<i8"), ("part", "<i4"), ("set_id", "<i8"), ("size", "<i4"),
+                     ("parity", "<i8", (parity_words,))])
 
+
+def _profile(split: Splitter, width: int, percent: int, parity_words: int, rarity):
+    """Packed rows: kind 0 has sets, 1 postings by bucket of their shingle."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         posted: set[int] = set()
+        sets, postings = [], []
+
+        def packed() -> pa.RecordBatch:
+            own = np.concatenate([*sets, np.empty(0, _set_type(parity_words))])
+            all_posted = np.concatenate([*postings, np.empty(0, _POSTING)])
+            sets.clear()
+            postings.clear()
+            bucket = mix(all_posted["shingle"].view(np.uint64)) % np.uint64(_BUCKETS)
+            order = np.argsort(bucket, kind="stable")
+            cuts = np.flatnonzero(np.diff(bucket[order].astype(np.int64), prepend=-1))
+            rows = [(0, int(own["set_id"][0]) % _BUCKETS if len(own) else 0, own.tobytes())]
+            rows += [(1, int(bucket[part[0]]), all_posted[part].tobytes()) for part in np.split(order, cuts) if len(part)]
+            kinds, buckets, data = zip(*rows)
+            return pa.record_batch({"kind": pa.array(kinds, pa.int32()), "bucket": pa.array(buckets, pa.int32()),
+                                    "data": pa.array(data, pa.binary())})
+
         for batch in batches:
-            ids, parts = batch["id"].to_pylist(), [split(text.as_py() or "") for text in batch["text"]]
-            owners = [(i, n) for i, some in zip(ids, parts) for n in range(len(some))]
+            parts = [split(text.as_py() or "") for text in batch["text"]]
+            counts = [len(some) for some in parts]
+            ids = np.repeat(batch["id"].to_numpy(), counts)
+            numbers = np.concatenate([np.arange(n) for n in counts] or [[]])
             at = 0
             for group in groups_of_texts(utf8(part).lower() for some in parts for part in some):
-                shingles, begins = shingle_sets(group, width, shared.value)
-                sizes = np.diff(begins)
+                shingles, begins = shingle_sets(group, width, rarity.value)
+                own = np.zeros(len(group), dtype=_set_type(parity_words))
+                own["id"], own["part"] = ids[at:at + len(group)], numbers[at:at + len(group)]
+                at += len(group)
+                own["size"] = sizes = np.diff(begins)
                 sums = np.zeros(len(sizes), dtype=np.uint64)
                 if len(shingles):
                     sums[sizes > 0] = np.add.reduceat(mix(shingles), begins[:-1][sizes > 0])
-                set_ids = mix(sums + sizes.astype(np.uint64)).view(np.int64)
-                ends = begins[:-1] + prefix_length(sizes, percent)
-                prefixes = []
-                for set_id, begin, end in zip(set_ids.tolist(), begins.tolist(), ends.tolist()):
-                    new = end > begin and set_id not in posted
-                    prefixes.append(shingles[begin:end].view(np.int64) if new else None)
-                    if new and len(posted) < 1_000_000:
-                        posted.add(set_id)
-                mine = owners[at:at + len(group)]
-                at += len(group)
-                yield pa.record_batch({
-                    "id": pa.array([i for i, _ in mine], pa.int64()),
-                    "part": pa.array([n for _, n in mine], pa.int32()),
-                    "set_id": pa.array(set_ids), "size": pa.array(sizes, pa.int32()),
-                    "prefix": pa.array(prefixes, pa.list_(pa.int64())),
-                })
+                own["set_id"] = mix(sums + sizes.astype(np.uint64)).view(np.int64)
+                own["parity"] = _parity(shingles, begins, parity_words)
+                sets.append(own)
+                # Equal sets of a task are posted once.
+                new = [i for i, s in enumerate(own["set_id"].tolist()) if s not in posted and not posted.add(s)]
+                new = np.array(new, dtype=np.int64)
+                length = prefix_length(sizes[new], percent)
+                place = np.arange(int(length.sum())) - np.repeat(np.cumsum(length) - length, length)
+                some = np.zeros(len(place), dtype=_POSTING)
+                some["shingle"] = shingles[np.repeat(begins[new], length) + place].view(np.int64)
+                some["set_id"], some["size"] = np.repeat(own["set_id"][new], length), np.repeat(sizes[new], length)
+                some["place"] = place
+                postings.append(some)
+                if len(posted) > 1_000_000:
+                    posted.clear()
+                if sum(map(len, postings)) > 1_000_000:
+                    yield packed()
+        yield packed()
+    return run
 
-    return texts.select("id", "text").mapInArrow(
-        run, "id long, part int, set_id long, size int, prefix array<long>")
+
+def _meet(parity_words: int):
+    """Unpack sets and keep the postings of shingles that several sets have.  Those
+    of very common words pass as they are: there may be too many for one task."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+
+        def rows(kind: int, found: np.ndarray) -> pa.RecordBatch:
+            columns = {"kind": np.full(len(found), kind, dtype=np.int32)}
+            columns |= {c: np.ascontiguousarray(found[c]) for c in found.dtype.names if c != "parity"}
+            empty = lambda t: pa.nulls(len(found), t)
+            parity = empty(pa.list_(pa.int64()))
+            if "parity" in found.dtype.names:
+                parity = pa.FixedSizeListArray.from_arrays(
+                    pa.array(found["parity"].reshape(-1)), parity_words).cast(pa.list_(pa.int64()))
+            types = {"kind": pa.int32(), "id": pa.int64(), "part": pa.int32(), "set_id": pa.int64(), "size": pa.int32(),
+                     "shingle": pa.int64(), "place": pa.int32()}
+            arrays = {c: pa.array(columns[c], t) if c in columns else empty(t) for c, t in types.items()}
+            return pa.record_batch({**arrays, "parity": parity})
+
+        for batch in batches:
+            for kind, data in zip(batch["kind"].to_pylist(), batch["data"]):
+                if kind == 0:
+                    yield rows(0, np.frombuffer(data.as_buffer(), dtype=_set_type(parity_words)))
+                    continue
+                found = np.frombuffer(data.as_buffer(), dtype=_POSTING)
+                common = found["shingle"].view(np.uint64) >> np.uint64(56) >= _TOO_COMMON
+                if common.any():
+                    yield rows(2, found[common])
+                held.append(found[~common])
+        found = np.concatenate([*held, np.empty(0, _POSTING)])
+        held.clear()
+        found = found[np.lexsort((found["set_id"], found["shingle"]))]
+        same = found["shingle"][1:] == found["shingle"][:-1]
+        again = same & (found["set_id"][1:] == found["set_id"][:-1])
+        found, same = found[np.append(True, ~again)[:len(found)]], None
+        same = found["shingle"][1:] == found["shingle"][:-1]
+        yield rows(1, found[np.append(same, False)[:len(found)] | np.append(False, same)[:len(found)]])
+    return run
+
+
+class SetProfiles:
+    """Sets of shingles of ``texts`` (``id``, ``text``) and where their prefixes meet.
+
+    ``split`` makes the parts of a text that are sets of their own.  ``sets`` has a row
+    per part: ``id``, ``part`` (its number), ``set_id`` (a hash of the whole set),
+    ``size`` and ``parity``.  ``met`` has the sets of every prefix shingle that
+    several have: ``shingle``, ``set_id``, ``size`` and ``place``.  A NULL id is
+    ``NO_ID``.  All is written to ``folder`` in one pass over the texts."""
+
+    def __init__(self, texts: DataFrame, folder: str, split: Splitter, width: int, percent: int, parity_words: int):
+        spark = texts.sparkSession
+        share_package(spark)
+        self.texts = texts.select(F.coalesce("id", F.lit(NO_ID)).alias("id"), "text")
+        self.split, self.width, self.percent = split, width, percent
+        self.rarity = spark.sparkContext.broadcast(word_rarity(texts))
+        (self.texts.mapInArrow(_profile(split, width, percent, parity_words, self.rarity),
+                               "kind int, bucket int, data binary")
+         .repartition("bucket").select("kind", "data")
+         .mapInArrow(_meet(parity_words), "kind int, id long, part int, set_id long, size int, shingle long, "
+                                          "place int, parity array<long>")
+         .write.partitionBy("kind").parquet(folder))
+        rows = spark.read.schema("kind int, id long, part int, set_id long, size int, shingle long, place int, "
+                                 "parity array<long>").parquet(folder)
+        self.sets = rows.filter("kind = 0").select("id", "part", "set_id", "size", "parity")
+        posted = rows.select("shingle", "set_id", "size", "place")
+        common = posted.filter(rows["kind"] == 2)
+        several = (common.groupBy("shingle").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi"))
+                   .filter("lo != hi").select("shingle"))
+        self.met = posted.filter(rows["kind"] == 1).union(
+            common.join(several, "shingle").dropDuplicates(["shingle", "set_id"]).select(*posted.columns))
+
+    def state(self) -> DataFrame:
+        """``set_id`` and ``parity`` of every set that meets another."""
+        parity = self.sets.select("set_id", "parity").join(
+            self.met.select("set_id").distinct(), "set_id").dropDuplicates(["set_id"])
+        return parity
 
 
 def small(rows: DataFrame) -> DataFrame:
@@ -154,16 +272,6 @@ def could_match(percent: int, a: str, b: str) -> Column:
             & (overlap * (100 + percent) >= (size_a + size_b) * percent))
 
 
-def meetings(profiles: DataFrame) -> DataFrame:
-    """Posted sets of every prefix shingle that several sets have: ``shingle``,
-    ``set_id``, ``size`` and ``place``."""
-    posted = (profiles.filter("prefix is not null")
-              .select("set_id", "size", F.posexplode("prefix").alias("place", "shingle")))
-    several = (posted.groupBy("shingle").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi"))
-               .filter("lo != hi").select("shingle"))
-    return posted.join(several, "shingle").dropDuplicates(["shingle", "set_id"])
-
-
 def pairs_with_leader(met: DataFrame, percent: int) -> DataFrame:
     """Pairs (``a`` < ``b``) of each set and the leader of a shingle it meets: the
     one with the fewest rarer shingles, which is closest to what a group shares."""
@@ -177,21 +285,25 @@ def _pairs(joined: DataFrame, percent: int) -> DataFrame:
             .select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct())
 
 
-def open_pairs(met: DataFrame, state: DataFrame, undecided: Column, percent: int) -> DataFrame:
+def open_pairs(met: DataFrame, state: DataFrame, undecided: Column, percent: int, parity_words: int) -> DataFrame:
     """Further pairs of sets that meet and for whose ``state`` (columns of ``x``
-    and ``y``, by ``set_id``) the pair is ``undecided``."""
+    and ``y``, by ``set_id``) the pair is ``undecided``.  ``state`` has the sets'
+    ``parity``: too many differing bits rule a pair out."""
     rows = met.join(state, "set_id")
     side = lambda name: rows.select("shingle", F.struct(*[c for c in rows.columns if c != "shingle"]).alias(name))
-    return _pairs(side("x").join(side("y"), "shingle").filter(undecided), percent)
+    differ = sum(F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(parity_words))
+    # With d shingles in one set only, (size + size - d) / (size + size + d) is the similarity.
+    total = F.col("x.size") + F.col("y.size")
+    near = (total - differ) * 100 >= (total + differ) * percent
+    return _pairs(side("x").join(side("y"), "shingle").filter(undecided & near), percent)
 
 
-def whole_sets(texts: DataFrame, profiles: DataFrame, pairs: DataFrame, split: Splitter, width: int,
-               rarity: np.ndarray) -> DataFrame:
+def whole_sets(profiles: SetProfiles, pairs: DataFrame) -> DataFrame:
     """``set_id`` and ``shingles`` (64-bit) of every set in ``pairs``, made anew from
     one text that has it."""
-    shared = texts.sparkSession.sparkContext.broadcast(rarity)
+    split, width, shared = profiles.split, profiles.width, profiles.rarity
     wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    places = (profiles.filter("prefix is not null").select("set_id", "id", "part")
+    places = (profiles.sets.select("set_id", "id", "part")
               .join(small(wanted), "set_id").dropDuplicates(["set_id"])
               .groupBy("id").agg(F.collect_list(F.struct("part", "set_id")).alias("sets")))
 
@@ -210,7 +322,7 @@ def whole_sets(texts: DataFrame, profiles: DataFrame, pairs: DataFrame, split: S
                                              pa.binary()),
                     })
 
-    return (texts.join(small(places), "id").select("text", "sets")
+    return (profiles.texts.join(small(places), "id").select("text", "sets")
             .mapInArrow(run, "set_id long, shingles binary").dropDuplicates(["set_id"]))
 
 
