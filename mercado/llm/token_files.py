@@ -68,8 +68,10 @@ def _ids(raw: bytes, count: int) -> np.ndarray:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(1, dtype=np.int64)
     for batch in batches:
-        for raw, n in zip(batch["ids"].to_pylist(), batch["n_tokens"].to_pylist()):
-            found = np.bincount(_ids(raw, n), minlength=len(counts))
+        for start in range(0, batch.num_rows, 200):
+            part = batch.slice(start, 200)
+            ids = [_ids(*row) for row in zip(part["ids"].to_pylist(), part["n_tokens"].to_pylist())]
+            found = np.bincount(np.concatenate(ids), minlength=len(counts))
             found[:len(counts)] += counts
             counts = found
     ids = np.flatnonzero(counts)

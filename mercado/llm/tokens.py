@@ -17,9 +17,9 @@ import numpy as np
 
 _PIECES = re.compile(r"\s+(?!\S)|\s?\S+")
 #: A word of Latin letters that are one character in every Unicode normal form
-#: in use, and the marks after it.
+#: in use, with a line break before it and marks after it.
 _SPACE_AFTER_SPACE = re.compile(r"\s[ \n]")
-_WORD_AND_MARKS = re.compile("( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,;:!?]*)")
+_WORD_AND_MARKS = re.compile("(\\n?)( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,;:!?]*)")
 _LONGEST_KEPT = 100
 
 
@@ -48,22 +48,32 @@ class _Pieces(dict):
         self.ids, self.tokenize, self.before = ids, tokenizer.model.tokenize, before
         self.lower, self.spaceless = ids("A") == ids("a"), ids(" a") == ids("a")
         self.marks = {"": b""}
+        self.bytes = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
+        # What a word of small ASCII letters is to the model.
+        self.start = "" if self.spaceless or not before else _BYTE_LETTERS[ord(before)]
 
     def find(self, piece: str) -> bytes:
         word = _WORD_AND_MARKS.fullmatch(piece)
         if not word:
             return np.array(self.ids(piece), dtype="<u4").tobytes()
         # Letters alone are one pre-token, which the model takes as it is.
-        text = word[1].lower() if self.lower else word[1]
+        text = word[2].lower() if self.lower else word[2]
         text = text.lstrip(" ") if self.spaceless else text
         letters = text.encode().decode("latin-1").translate(_BYTE_LETTERS)
-        found = b"".join([t.id.to_bytes(4, "little") for t in self.tokenize(letters)])
-        if word[2] and word[2] not in self.marks:
-            self.marks[word[2]] = np.array(self.ids(word[2]), dtype="<u4").tobytes()
-        return found + self.marks[word[2]]
+        found = b"".join([self.bytes[t.id] for t in self.tokenize(letters)])
+        return self.mark(word[1]) + found + self.mark(word[3])
+
+    def mark(self, mark: str) -> bytes:
+        """Ids of the line break before a word or the marks after it."""
+        if mark not in self.marks:
+            self.marks[mark] = np.array(self.ids(mark), dtype="<u4").tobytes()
+        return self.marks[mark]
 
     def __missing__(self, piece: str) -> bytes:
-        found = self.find(piece if piece[:1] == "\n" else self.before + piece)
+        if piece.isascii() and piece.isalpha() and piece.islower():
+            found = b"".join([self.bytes[t.id] for t in self.tokenize(self.start + piece)])
+        else:
+            found = self.find(piece if piece[:1] == "\n" else self.before + piece)
         if len(piece) <= _LONGEST_KEPT:
             self[piece] = found
         return found
@@ -76,7 +86,7 @@ class PieceEncoder:
     The tokenizer must be a byte-level BPE whose words keep or drop the space
     before them."""
 
-    def __init__(self, path: str, keep: int = 1_000_000):
+    def __init__(self, path: str, keep: int = 1_500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
