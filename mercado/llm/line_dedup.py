@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from mercado.llm import set_join
 
 
-_PARITY_WORDS = 4
+_PARITY_WORDS = 8
 
 
 def _lines(text: str) -> list[str]:

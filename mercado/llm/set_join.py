@@ -72,7 +72,10 @@ def word_rarity(texts: DataFrame, prepare: Callable[[bytes], bytes] = bytes.lowe
     share_package(texts.sparkSession)
     rows = (texts.select("text").mapInArrow(_word_counts(prepare), "slice int, counts binary")
             .repartition(_SLICES // 8, "slice").mapInArrow(_add_counts, "slice int, rarity binary").collect())
-    return np.frombuffer(b"".join(row["rarity"] for row in sorted(rows, key=lambda r: r["slice"])), dtype=np.uint8)
+    rarity = np.zeros((_SLICES, (1 << CELLS) // _SLICES), dtype=np.uint8)  # an empty table has no rows
+    for row in rows:
+        rarity[row["slice"]] = np.frombuffer(row["rarity"], dtype=np.uint8)
+    return rarity.reshape(-1)
 
 
 def prefix_length(size: np.ndarray, percent: int) -> np.ndarray:
