@@ -24,8 +24,9 @@ def rounded_quotient(num: Column | str, den: Column | str, places: int = 2,
     The result is exact: it is the double nearest to the correctly rounded
     decimal.  NULL when ``den`` is 0 or either input is NULL.
     """
-    n = _col(num).cast("long") * F.lit(scale).cast("long")
-    d = _col(den).cast("long")
+    # 38 digits leave room for the scaled totals of any table.
+    n = _col(num).cast("decimal(38,0)") * scale
+    d = _col(den).cast("decimal(38,0)")
     unit = 10 ** places
     q = F.call_function("div", F.abs(n) * (2 * unit) + F.abs(d), F.abs(d) * 2)
     signed = F.when((n < 0) != (d < 0), -q).otherwise(q)

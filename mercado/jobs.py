@@ -229,7 +229,10 @@ def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 # Catalog
 
 def column_types(spark: SparkSession, folder: str, table: str = "buyers") -> DataFrame:
-    return _column_types(spark, _t(spark, folder)[table])
+    """Columns of a table as the load step writes it."""
+    out = new_run_folder(spark, "column_types")
+    ingest.ingest_table(spark, _t(spark, folder)[table], table, out)
+    return _column_types(spark, spark.read.parquet(os.path.join(out, "clean", table)))
 
 
 # Loading, reports and maintained tables

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercado.functions import upper_trim
+from mercado.operators.components import connected_components
 from mercado.session import ensure_checkpoint_dir
 
 
@@ -23,8 +24,7 @@ def state_flow_edges(lines: DataFrame, merchants: DataFrame, orders: DataFrame,
             .groupBy("src", "dst").agg(F.count_distinct("order_id").alias("weight")))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_rounds: int = 300) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """Weighted PageRank of ``edges`` (``src, dst, weight``).
 
     ``rank(v) = (1 - d) / N + d * (sum over u of rank(u) * w(u, v) / out(u)
@@ -44,9 +44,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
              .checkpoint())
     links = (edges.join(out_weight, "src")
              .select("src", "dst", (F.col("weight") / F.col("_out")).alias("_share")).checkpoint())
-    n = nodes.count()
+    n = max(nodes.count(), 1)
     ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
-    for _ in range(max_rounds):
+    moved = tol
+    while moved >= tol:
         dangling = ranks.where(~F.col("has_out")).select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         flows = (links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                  .groupBy(F.col("dst").alias("node"))
@@ -56,10 +57,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
                    .select("node", "has_out", new_rank.alias("rank"),
                            F.abs(new_rank - F.col("rank")).alias("_moved"))
                    .checkpoint())
-        moved = updated.agg(F.max("_moved")).first()[0]
+        moved = updated.agg(F.coalesce(F.max("_moved"), F.lit(0.0))).first()[0]
         ranks = updated.drop("_moved")
-        if moved is None or moved < tol:
-            break
     return ranks.drop("has_out")
 
 
@@ -71,32 +70,6 @@ def state_flow_pagerank(lines: DataFrame, merchants: DataFrame, orders: DataFram
     return ranks.select(F.col("node").alias("state"), "rank").orderBy(F.col("rank").desc(), "state")
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Components of a bipartite graph ``left, right`` by min-label
-    propagation: every left node starts with its own id as label, a right
-    node takes the smallest label of its left neighbours, a left node the
-    smallest label among its right neighbours and itself.  Rounds run until
-    no label changes.  Returns ``left, component``."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.select("left", "right").distinct().checkpoint()
-    labels = edges.select("left").distinct().withColumn("component", F.col("left")).checkpoint()
-    for _ in range(max_rounds):
-        right_labels = (edges.join(labels, "left").groupBy("right")
-                        .agg(F.min("component").alias("_r")))
-        offered = (edges.join(right_labels, "right").groupBy("left")
-                   .agg(F.min("_r").alias("_offer")))
-        updated = (labels.join(offered, "left", "left")
-                   .select("left", F.least("component", F.coalesce("_offer", "component"))
-                           .alias("component"), (F.col("_offer") < F.col("component")).alias("_moved"))
-                   .checkpoint())
-        moved = updated.where(F.col("_moved")).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            break
-    return labels
-
-
 def seller_buyer_components(lines: DataFrame, orders: DataFrame, buyers: DataFrame) -> DataFrame:
     """Clusters of sellers linked through persons who bought from both; one
     row per seller with its component (smallest seller id), size and the
@@ -106,7 +79,12 @@ def seller_buyer_components(lines: DataFrame, orders: DataFrame, buyers: DataFra
               .join(buyers.select("customer_id", "customer_unique_id"), "customer_id")
               .select(F.col("seller_id").alias("left"), F.col("customer_unique_id").alias("right"))
               .distinct())
-    linked = connected_components(bought)
+    # Sellers sort before persons, so that a component's smallest node is a seller.
+    nodes = connected_components(bought.select(F.concat(F.lit("0"), "left").alias("u"),
+                                               F.concat(F.lit("1"), "right").alias("v")))
+    linked = (nodes.where(F.col("node").startswith("0"))
+              .select(F.substring("node", 2, 1 << 30).alias("left"),
+                      F.substring("component", 2, 1 << 30).alias("component")))
     sellers = lines.select(F.col("seller_id").alias("left")).distinct()
     labels = (sellers.join(linked, "left", "left")
               .select(F.col("left").alias("seller_id"),

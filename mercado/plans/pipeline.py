@@ -87,8 +87,9 @@ def order_fact_table(orders: DataFrame, buyers: DataFrame, lines: DataFrame,
 
 
 def write_order_fact_table(facts: DataFrame, path: str) -> DataFrame:
-    """Write the fact table partitioned by purchase month."""
-    facts.repartition("purchase_month").write.mode("overwrite").partitionBy(
+    """Write the fact table partitioned by purchase month.  Rebalancing gathers
+    a month's rows in few files but splits months too large for one task."""
+    facts.hint("rebalance", "purchase_month").write.mode("overwrite").partitionBy(
         "purchase_month").parquet(path)
     cols = facts.columns
     return facts.sparkSession.read.parquet(path).select(*cols)

@@ -31,8 +31,10 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     columns, which are then cast to their declared types.  Extra columns are
     ignored; a missing declared column is NULL."""
     header = spark.read.option("header", True).csv(path).columns
+    # Quoted text may hold line breaks, and quotes inside it are doubled.
+    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
     text = StructType([StructField(c, StringType(), True) for c in header])
-    raw = spark.read.option("header", True).schema(text).csv(path)
+    raw = reader.schema(text).csv(path)
     cols = []
     for field in SCHEMAS[name].fields:
         source = F.col(f"`{field.name}`") if field.name in header else F.lit(None)
