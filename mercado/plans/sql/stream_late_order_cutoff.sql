@@ -1,8 +1,9 @@
--- Distinct orders per hour of purchase time when the whole table arrives as
--- one batch: the watermark only applies from the next batch, so no row is
--- dropped and the result is every hour's distinct order count.
-WITH o AS (SELECT DISTINCT order_id, order_purchase_timestamp AS t
-           FROM shop_orders WHERE order_purchase_timestamp IS NOT NULL)
+-- Distinct orders per hour of purchase time, without rows that arrive more than
+-- two days behind the latest purchase time before them.  Rows arrive in table order.
+WITH arrived AS (SELECT order_id, order_purchase_timestamp AS t, row_number() OVER () AS n FROM shop_orders),
+seen AS (SELECT order_id, t, max(t) OVER (ORDER BY n ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+         FROM arrived)
 SELECT date_trunc('hour', t) AS window_start, date_trunc('hour', t) + INTERVAL 1 HOUR AS window_end,
-       CAST(count(*) AS BIGINT) AS orders
-FROM o GROUP BY 1 ORDER BY 1
+       count(DISTINCT order_id) AS orders
+FROM seen WHERE t IS NOT NULL AND (latest IS NULL OR t >= latest - INTERVAL 2 DAY)
+GROUP BY 1 ORDER BY 1

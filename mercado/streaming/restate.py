@@ -1,11 +1,10 @@
 """Output tables kept current by recomputing only what a batch touches.
 
-Each batch's new facts (rows not seen in earlier batches) are appended to a
-fact table under ``facts/batch=<id>``; the output keys they affect are
-recomputed from all facts of those keys and replace the old rows in a
-versioned output table.  Batch ids are recorded in the output's commits, so
-running a batch again changes nothing, and a batch that failed halfway is
-simply redone.
+Facts are stored by the part of the output they feed, such as a date.  A batch
+adds its facts, then the parts it touches are recomputed from their facts and
+replace the old ones; all other files stay.  Batch ids are recorded in the
+output's commits, so running a batch again changes nothing, and a batch that
+failed halfway is simply redone.
 """
 
 from __future__ import annotations
@@ -13,72 +12,44 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from mercado.sources import fs
-from mercado.sources.upsert import VersionedTable
+from mercado.sources.upsert import PartedLog, VersionedTable, parts_of
 
 
 class RestatedTable:
-    """An output table keyed by ``keys``, derived from a growing fact table.
+    """An output table keyed by ``keys``, derived from a growing set of facts.
 
-    ``keyed(facts)`` adds the output key columns to fact rows (it may emit
-    several rows per fact, e.g. one per sliding window); ``compute(keyed)``
-    aggregates keyed facts into output rows.  ``dedupe`` names the fact
-    columns that identify a fact; a fact seen before is ignored.
-    """
+    ``keyed(rows)`` turns arriving rows into facts with the output's key columns
+    (several per row if it counts in several places); ``compute(facts)`` aggregates
+    facts into output rows.  A fact that repeats in ``dedupe`` and ``keys`` counts
+    once.  ``part`` is an expression over ``keys``; ``sample`` has the columns of
+    the arriving rows.  Where parts are many and small, ``fact_part`` can store
+    facts in larger ones."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
-                 keyed: Callable[[DataFrame], DataFrame],
-                 compute: Callable[[DataFrame], DataFrame], fact_columns: Sequence[str],
-                 dedupe: Sequence[str], sample: DataFrame):
-        self.spark, self.keys, self.keyed, self.compute = spark, list(keys), keyed, compute
-        self.fact_columns, self.dedupe = list(fact_columns), list(dedupe)
-        self.facts_path = os.path.join(path, "facts")
-        self.fact_schema = sample.select(*self.fact_columns).schema
-        # The output schema comes from an empty batch of facts, so ``compute``
-        # may use steps that only batch queries allow (checkpoints).
-        empty = spark.createDataFrame([], self.fact_schema)
-        out_schema = compute(keyed(empty)).schema
-        self.output = VersionedTable(spark, os.path.join(path, "output"), out_schema)
-
-    def _facts(self, exclude: str | None = None) -> DataFrame | None:
-        batches = [n for n in fs.list_names(self.spark, self.facts_path) if n.startswith("batch=")]
-        batches = [n for n in batches if n != f"batch={exclude}"]
-        if not batches:
-            return None
-        paths = [os.path.join(self.facts_path, n) for n in batches]
-        return self.spark.read.schema(self.fact_schema).parquet(*paths)
-
-    def apply(self, batch: DataFrame, batch_id) -> None:
-        bid = str(batch_id)
-        if bid in self.output.applied_batches():
+                 keyed: Callable[[DataFrame], DataFrame], compute: Callable[[DataFrame], DataFrame],
+                 dedupe: Sequence[str], part: Column, sample: DataFrame, fact_part: Column | None = None):
+        self.keyed, self.compute, self.part = keyed, compute, part
+        writers = None if fact_part is None else spark.sparkContext.defaultParallelism
+        self.identity = list(dict.fromkeys([*dedupe, *keys]))
+        # Schemas come from an empty batch, so ``compute`` may use steps that
+        # only batch queries allow (checkpoints).
+        empty = keyed(spark.createDataFrame([], sample.schema))
+        self.facts = PartedLog(spark, os.path.join(path, "facts"), empty.schema, part if fact_part is None else fact_part)
+        self.output = VersionedTable(spark, os.path.join(path, "output"), compute(empty).schema, part,
+                                     writers)
+
+    def apply(self, batch: DataFrame, batch_id, note: str | None = None) -> None:
+        """Bring the output up to date with ``batch``; ``note`` is kept with it."""
+        if str(batch_id) in self.output.applied_batches():
             return
-        new = batch.select(*self.fact_columns).dropDuplicates(self.dedupe)
-        earlier = self._facts(exclude=bid)
-        if earlier is not None:
-            new = new.join(earlier.select(*self.dedupe).distinct(), self.dedupe, "left_anti")
-        batch_path = os.path.join(self.facts_path, f"batch={bid}")
-        new.write.mode("overwrite").parquet(batch_path)
-        new = self.spark.read.schema(self.fact_schema).parquet(batch_path)
-        touched = self.keyed(new).select(*self.keys).distinct()
-        everything = self._facts()
-        recomputed = self.compute(match_keys(self.keyed(everything), touched, self.keys, "left_semi"))
-        stored = self.output.read()
-        kept = match_keys(stored, touched, self.keys, "left_anti")
-        self.output.commit(kept.unionByName(recomputed.select(*stored.columns)), bid)
+        facts = self.keyed(batch).dropDuplicates(self.identity)
+        touched = parts_of(facts, self.part)
+        self.facts.add(facts, str(batch_id))
+        everything = (self.facts.read(parts_of(facts, self.facts.part))
+                      .where(self.part.cast("string").isin(touched)).dropDuplicates(self.identity))
+        self.output.commit(self.compute(everything), str(batch_id), note)
 
     def read(self) -> DataFrame:
         return self.output.read()
-
-
-def match_keys(df: DataFrame, keys_df: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Semi or anti join of ``df`` with ``keys_df`` on ``keys``, NULL equal
-    to NULL (still planned as an equi-join)."""
-    right = keys_df.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)])
-    cond = None
-    for i, k in enumerate(keys):
-        term = df[k].eqNullSafe(right[f"_key{i}"])
-        cond = term if cond is None else cond & term
-    return df.join(right, cond, how)

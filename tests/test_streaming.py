@@ -6,14 +6,16 @@ import os
 import shutil
 import time
 from collections import defaultdict
+from urllib.parse import unquote
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from mercado.plans.pipeline import daily_order_kpis
 from mercado.sources import read_table
-from mercado.sources.upsert import VersionedTable
+from mercado.sources.upsert import VersionedTable, arrival_order
 from mercado.streaming import jobs as streams
 
 from helpers import rows_of, same_rows
@@ -106,79 +108,81 @@ def test_payment_totals_rerun_batch_changes_nothing(spark, sample, scratch):
     assert result.agg(F.sum("payments")).first()[0] == p.count()
 
 
-def _arrival_keys(paths):
-    """(order_id, purchase time) of each file's rows with a purchase time."""
-    out = []
-    for path in paths:
-        chunk = pq.read_table(path)
-        out.append([(o, t) for o, t in zip(chunk.column("order_id").to_pylist(),
-                                           chunk.column("order_purchase_timestamp").to_pylist())
-                    if t is not None])
-    return out
-
-
-def _check_cutoff_bounds(result, batches, delay):
-    """Rows within ``delay`` of the latest purchase time of earlier files are
-    counted; rows at or before the watermark of two files back are not; the
-    rest may go either way.  Returns the keys that must have been dropped."""
-    seen_max = [None]
-    for rows in batches:
-        tops = [t for _, t in rows] + ([seen_max[-1]] if seen_max[-1] else [])
-        seen_max.append(max(tops))
-    kept, maybe = set(), set()
-    for k, rows in enumerate(batches):
-        recent = seen_max[k]
-        stale = seen_max[k - 1] if k >= 1 else None
-        for key in rows:
-            if recent is None or key[1] > recent - delay:
-                kept.add(key)
-            elif stale is None or key[1] > stale - delay:
-                maybe.add(key)
-
-    def hourly(keys):
-        counts = defaultdict(int)
-        for _, t in keys:
-            counts[t.replace(minute=0, second=0, microsecond=0)] += 1
-        return counts
-
-    low, high = hourly(kept), hourly(kept | maybe)
-    rows = result.collect()
-    got = {r["window_start"]: r["orders"] for r in rows}
-    assert all(r["window_end"] - r["window_start"] == datetime.timedelta(hours=1) for r in rows)
-    assert set(got) <= set(high)
-    for hour, n in high.items():
-        assert low.get(hour, 0) <= got.get(hour, 0) <= n
-    return {key for rows in batches for key in rows} - kept - maybe
-
-
-def test_late_order_cutoff_keeps_recent_and_drops_stale_rows(spark, sample, scratch):
-    # Small files: late rows then trail the latest purchase time by more
-    # than the spacing of two batches.
-    parts = 20
-    data = pq.read_table(os.path.join(sample, "shop_orders.parquet"))
-    folder = os.path.join(scratch, "source", "shop_orders.parquet")
-    os.makedirs(folder)
-    step = -(-data.num_rows // parts)
-    paths = []
-    for i in range(parts):
-        path = os.path.join(folder, f"part-{i:03d}.parquet")
-        pq.write_table(data.slice(i * step, step), path)
-        os.utime(path, (time.time() + i, time.time() + i))
-        paths.append(path)
-    result = streams.stream_late_order_cutoff(spark, os.path.join(scratch, "source"),
-                                              os.path.join(scratch, "out"), "2 days", 1)
-    dropped = _check_cutoff_bounds(result, _arrival_keys(paths), datetime.timedelta(days=2))
-    assert dropped, "the split must contain rows behind the cutoff"
+def _hourly_in_time(path, delay=datetime.timedelta(days=2)):
+    """Orders per hour by a plain walk over the rows in arrival order."""
+    data = pq.read_table(path, columns=["order_id", "order_purchase_timestamp"])
+    latest, hours = datetime.datetime.min, defaultdict(set)
+    for order, t in zip(*(c.to_pylist() for c in data.columns)):
+        if t is None:
+            continue
+        if latest == datetime.datetime.min or t >= latest - delay:
+            hours[t.replace(minute=0, second=0, microsecond=0)].add(order)
+        latest = max(latest, t)
+    return {hour: len(orders) for hour, orders in hours.items()}
+
+
+def test_late_order_cutoff_checks_every_row(spark, sample, scratch):
+    expected = _hourly_in_time(os.path.join(sample, "shop_orders.parquet"))
+    one = streams.stream_late_order_cutoff(spark, sample, os.path.join(scratch, "one"))
+    assert {r["window_start"]: r["orders"] for r in one.collect()} == expected
+    many = _arrive_in_two_runs(sample, "shop_orders", scratch, lambda s, o: streams.stream_late_order_cutoff(
+        spark, s, o, max_files_per_trigger=1))
+    assert {r["window_start"]: r["orders"] for r in many.collect()} == expected
+    orders = read_table(spark, sample, "shop_orders").where("order_purchase_timestamp IS NOT NULL")
+    assert sum(expected.values()) < orders.select("order_id").distinct().count()
+
+
+def test_late_rows_are_found_across_chunks(spark, sample):
+    orders = read_table(spark, sample, "shop_orders")
+    rows = orders.select("order_id", streams.PURCHASE, arrival_order(orders).alias("_order")).where(
+        F.col(streams.PURCHASE).isNotNull())
+    whole = streams.drop_late(rows, None, "2 days")
+    assert same_rows(rows_of(streams.drop_late(rows, None, "2 days", chunk=100)), rows_of(whole), ordered=False)
+    assert streams.drop_late(rows, "2100-01-01 00:00:00", "2 days").isEmpty()
 
 
-def test_late_order_cutoff_one_batch_counts_every_order(spark, sample, scratch):
-    result = streams.stream_late_order_cutoff(spark, sample, os.path.join(scratch, "out"))
-    orders = read_table(spark, sample, "shop_orders").where(
-        F.col("order_purchase_timestamp").isNotNull())
-    expected = (orders.groupBy(F.date_trunc("hour", "order_purchase_timestamp")
-                               .cast("timestamp_ntz").alias("w"))
-                .agg(F.count_distinct("order_id")))
-    assert same_rows([(r[0], r[2]) for r in rows_of(result)], rows_of(expected), ordered=False)
+def test_batches_leave_untouched_parts_alone(spark, sample, scratch):
+    buyers = spark.createDataFrame([("c1", "p1"), ("c2", "p2")], "customer_id string, customer_unique_id string")
+    source = os.path.join(scratch, "source")
+    os.makedirs(os.path.join(source, "shop_orders.parquet"))
+    schema = pq.read_schema(os.path.join(sample, "shop_orders.parquet"))
+
+    def arrive(name, order, customer, month):
+        row = {f: None for f in schema.names} | {"order_id": order, "customer_id": customer, "order_status": "created",
+                                                 "order_purchase_timestamp": datetime.datetime(2018, month, 1, 10)}
+        pq.write_table(pa.Table.from_pylist([row], schema),
+                       os.path.join(source, "shop_orders.parquet", name))
+        return (streams.stream_hourly_orders(spark, source, buyers, os.path.join(scratch, "hours")),
+                streams.stream_order_upsert(spark, source, os.path.join(scratch, "orders")))
+
+    def files(frame):
+        return {unquote(f).split("part=")[1].split("/")[0]: f for f in frame.inputFiles()}
+
+    first = [files(f) for f in arrive("a.parquet", "o1", "c1", 1)]
+    hours, orders = arrive("b.parquet", "o2", "c2", 2)
+    for before, after in zip(first, (files(hours), files(orders))):
+        assert len(after) == 2 and before.items() <= after.items()
+    hours, _ = arrive("c.parquet", "o3", "c2", 2)
+    assert [r["orders"] for r in hours.collect()] == [1, 2]
+    assert first[0].items() <= files(hours).items()
+
+
+def test_low_review_alerts_survive_restart(spark, sample, scratch):
+    orders, buyers, lines = (read_table(spark, sample, n) for n in ("shop_orders", "buyers", "order_lines"))
+    result = _arrive_in_two_runs(sample, "order_reviews", scratch, lambda s, o: streams.stream_low_review_alerts(
+        spark, s, orders, buyers, lines, o, 1))
+    whole = streams.stream_low_review_alerts(spark, sample, orders, buyers, lines, os.path.join(scratch, "whole"))
+    assert same_rows(rows_of(result), rows_of(whole), ordered=False)
+    low = read_table(spark, sample, "order_reviews").where("review_score <= 2")
+    assert result.count() == low.select("review_id", "order_id").distinct().count()
+
+
+def test_sliding_orders_survive_restart(spark, sample, scratch):
+    buyers = read_table(spark, sample, "buyers")
+    result = _arrive_in_two_runs(sample, "shop_orders", scratch, lambda s, o: streams.stream_state_sliding_orders(
+        spark, s, buyers, o, max_files_per_trigger=1))
+    whole = streams.stream_state_sliding_orders(spark, sample, buyers, os.path.join(scratch, "whole"))
+    assert rows_of(result) == rows_of(whole)
 
 
 def test_buyer_sessions_across_batches_equal_one_batch(spark, sample, scratch):
@@ -188,11 +192,3 @@ def test_buyer_sessions_across_batches_equal_one_batch(spark, sample, scratch):
     whole = streams.stream_buyer_sessions(spark, sample, buyers, os.path.join(scratch, "whole"))
     assert rows_of(result) == rows_of(whole)
     assert result.count() > 0
-
-
-def test_late_order_cutoff_survives_restart(spark, sample, scratch):
-    result = _arrive_in_two_runs(sample, "shop_orders", scratch, lambda s, o: streams.stream_late_order_cutoff(
-        spark, s, o, "2 days", 1))
-    staged = os.path.join(scratch, "staged", "shop_orders.parquet")
-    paths = [os.path.join(staged, n) for n in sorted(os.listdir(staged))]
-    _check_cutoff_bounds(result, _arrival_keys(paths), datetime.timedelta(days=2))
