@@ -5,12 +5,10 @@ from mercado.functions.dates import (
     day_span,
     fractional_days,
     fractional_hours,
-    instant_wall_clock,
     month_diff,
     month_name,
     month_start,
     span_seconds,
-    wall_clock_instant,
 )
 from mercado.functions.numeric import (
     cents,
@@ -33,7 +31,6 @@ __all__ = [
     "day_span",
     "fractional_days",
     "fractional_hours",
-    "instant_wall_clock",
     "month_diff",
     "month_name",
     "month_start",
@@ -43,5 +40,4 @@ __all__ = [
     "span_seconds",
     "strip_accents",
     "upper_trim",
-    "wall_clock_instant",
 ]

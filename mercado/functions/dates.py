@@ -61,22 +61,3 @@ def fractional_hours(later: Column | str, earlier: Column | str) -> Column:
 def fractional_days(later: Column | str, earlier: Column | str) -> Column:
     """``later - earlier`` in days, as a double."""
     return span_seconds(later, earlier).cast("double") / 86400
-
-
-def _epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
-def wall_clock_instant(ts: Column | str) -> Column:
-    """The TIMESTAMP whose UTC reading is the zone-less ``ts``, exactly.
-
-    Event-time operators (watermarks, ``window``) need a TIMESTAMP; reading
-    the wall clock as UTC keeps hours aligned with wall-clock hours and never
-    meets a daylight-saving gap, unlike a cast in the session zone.
-    """
-    return F.timestamp_micros((span_seconds(ts, _epoch()) * 1000000).cast("long"))
-
-
-def instant_wall_clock(instant: Column | str) -> Column:
-    """Inverse of ``wall_clock_instant``: the zone-less reading in UTC."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), _epoch())
