@@ -1,7 +1,7 @@
 """Removing lines that repeat earlier lines of a corpus, exactly or nearly.
 
-Lines are compared by an exact join of their shingle sets: prefixes in order of
-rarity propose pairs, the shingles' places and the sets' sizes bound what they can
+Lines are compared by an exact join of their sets of words: prefixes in order of
+rarity propose pairs, the words' places and the sets' sizes bound what they can
 have in common, and whole sets decide.
 """
 
@@ -22,12 +22,12 @@ def _lines(text: str) -> list[str]:
     return text.split("\n")
 
 
-def repeated_lines(documents: DataFrame, folder: str, width: int = 5, percent: int = 80) -> DataFrame:
+def repeated_lines(documents: DataFrame, folder: str, width: int = 1, percent: int = 80) -> DataFrame:
     """``doc_id`` and ``line`` (from 0) of every line that matches one before it,
     in order of ``doc_id`` and line number.
 
-    A line's set are its distinct runs of ``width`` words, or all its words if it
-    has fewer; lines match when their sets' Jaccard similarity is at least
+    A line's set are its distinct words, or runs of ``width`` words, or all its
+    words if it has fewer; lines match when their sets' Jaccard similarity is at least
     ``percent`` %.  Lines without words never match.  Rows that share a ``doc_id``
     count as one document's versions and don't match each other line by line;
     NULL ids come first.  Only ``doc_id`` and ``text`` are read.  ``folder`` must be

@@ -50,19 +50,20 @@ def test_groups_of_near_duplicates(spark, copies, folder):
     assert [found[i].n_shingles for i in range(len(copies))] == [len(s) for s in sets]
 
 
-def test_repeated_lines(spark, copies, folder):
+@pytest.mark.parametrize("width", [1, 5])
+def test_repeated_lines(spark, copies, folder, width):
     lines = [t for t in copies if t is None or "\n" not in t]
     texts = ["\n".join(filter(None, lines[i:i + 4])) for i in range(0, len(lines), 4)]
     seen, expected = [], set()
     for i, text in enumerate(texts):
         for n, line in enumerate(text.split("\n")):
-            own = _set(line, 5)
+            own = _set(line, width)
             if any(_match(own, other, 80) for other in seen):
                 expected.add((i, n))
             seen.append(own)
     rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] + [(None, texts[0], "x")],
                                  "doc_id long, text string, line string")
-    found = repeated_lines(rows.filter("doc_id is not null"), folder)
+    found = repeated_lines(rows.filter("doc_id is not null"), folder, width)
     assert {tuple(r) for r in found.collect()} == expected
     left = {r.doc_id: r.text for r in remove_lines(rows, found).collect()}
     assert left[None] == texts[0]
@@ -71,6 +72,13 @@ def test_repeated_lines(spark, copies, folder):
         assert left.get(i, "").strip() == kept.strip()
 
 
+def test_lines_with_a_changed_word(spark, folder):
+    line = "one changed word in the middle must not hide a copied line"
+    rows = [(1, line), (2, line.replace("middle", "centre")), (3, "a short line"), (4, "a short text")]
+    found = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), folder)
+    assert [tuple(r) for r in found.collect()] == [(2, 0)]
+
+
 def test_no_documents(spark, tmp_path, folder):
     rows = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicate_groups(rows, folder + "_a").count() == 0
