@@ -3,7 +3,7 @@
 A text becomes a vector of hashed character 1- to 3-grams, weighted by TF-IDF
 and scaled to length one.  Every language has several centroids, found by
 clustering its sample texts by cosine; the language of the nearest centroid
-wins.  A text further from all centroids than sample texts ever are is rejected.
+wins.  A text much further from it than that language's sample texts is rejected.
 """
 
 from __future__ import annotations
@@ -22,8 +22,10 @@ from mercado.llm.workers import share_package
 UNKNOWN = "und"
 _BITS = 14
 _SLICE = 1 << 20
-#: A text must be this much further away than the furthest sample text to go.
-_SLACK = 0.5
+#: A text goes if its cosine is below this share of what nearly all sample texts reach.
+_SLACK, _NEARLY_ALL = 0.4, 0.95
+#: Texts of fewer n-grams (about 300 letters) have lower cosines.
+_FULL = 900
 
 
 class _Letters:
@@ -58,14 +60,20 @@ def gram_counts(text: str | None) -> np.ndarray | None:
     return counts if any_letter else None
 
 
+def _reach(counts: np.ndarray) -> float:
+    """What part of a long text's cosine can be asked of a text."""
+    return min(1.0, float(counts.sum()) / _FULL) ** 0.5
+
+
 @dataclass
 class LanguageModel:
-    """``centroids`` has one unit vector per row, of the language in ``langs``."""
+    """``centroids`` has one unit vector per row, of the language in ``langs``;
+    ``least_cosines`` are what texts of full length must reach."""
 
     idf: np.ndarray
     centroids: np.ndarray
     langs: list[str]
-    least_cosine: float
+    least_cosines: np.ndarray
 
     def vector(self, counts: np.ndarray) -> np.ndarray:
         weights = np.log1p(counts).astype(np.float32) * self.idf
@@ -81,7 +89,7 @@ class LanguageModel:
         cosines = self.centroids @ self.vector(counts)
         best = int(cosines.argmax())
         score = float(np.clip(cosines[best], 0, 1))
-        return self.langs[best], score, score < self.least_cosine
+        return self.langs[best], score, score < self.least_cosines[best] * _reach(counts)
 
 
 def _cluster(vectors: np.ndarray, k: int, rounds: int = 20) -> np.ndarray:
@@ -96,6 +104,21 @@ def _cluster(vectors: np.ndarray, k: int, rounds: int = 20) -> np.ndarray:
     return centroids
 
 
+def _least_cosine(vectors: np.ndarray, reach: np.ndarray, centroids: np.ndarray) -> float:
+    """The limit for a language, from its sample texts' cosines to the others of their
+    cluster; 0 if none has others."""
+    nearest, found = (vectors @ centroids.T).argmax(axis=1), []
+    for c in range(len(centroids)):
+        own = vectors[nearest == c]
+        if len(own) > 1:
+            total = own.sum(axis=0)
+            along = own @ total
+            # Of unit vectors v and their sum t: v(t - v) = vt - 1, |t - v|^2 = |t|^2 - 2vt + 1.
+            length = np.sqrt(np.maximum(total @ total - 2 * along + 1, 1e-9))
+            found.append((along - 1) / length / reach[nearest == c])
+    return max(0.0, float(np.quantile(np.concatenate(found), 1 - _NEARLY_ALL))) * _SLACK if found else 0.0
+
+
 def fit(labelled: DataFrame, per_language: int = 600, clusters: int = 4) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of ``labelled`` (which also has
     ``doc_id``); rows without a language or a letter are passed over.
@@ -127,19 +150,20 @@ def fit(labelled: DataFrame, per_language: int = 600, clusters: int = 4) -> Lang
         for grams, _ in texts:
             spread[grams] += 1 / len(texts)
     idf = np.log((1 + len(by_lang)) / (0.01 + spread)).astype(np.float32)
-    model = LanguageModel(idf, np.zeros((0, 1 << _BITS), dtype=np.float32), [], 0.0)
-    centroids, nearest = [], []
+    model = LanguageModel(idf, np.zeros((0, 1 << _BITS), dtype=np.float32), [], np.zeros(0))
+    centroids, least = [], []
     for lang, texts in sorted(by_lang.items()):
         vectors = np.zeros((len(texts), 1 << _BITS), dtype=np.float32)
         for i, (grams, counts) in enumerate(texts):
             vectors[i, grams] = counts
+        reach = np.array([_reach(v) for v in vectors])
         vectors = np.array([model.vector(v) for v in vectors])
         centroids.append(_cluster(vectors, clusters))
-        nearest.append((vectors @ centroids[-1].T).max(axis=1).min())
+        least += [_least_cosine(vectors, reach, centroids[-1])] * len(centroids[-1])
         model.langs += [lang] * len(centroids[-1])
     if centroids:
         model.centroids = np.concatenate(centroids)
-        model.least_cosine = float(min(nearest)) * _SLACK
+        model.least_cosines = np.array(least)
     return model
 
 
