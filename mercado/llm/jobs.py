@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercado.llm import (
-    archive, decontamination, language, line_dedup, packing, shingle_join, token_counts, token_files, toxicity,
+    archive, collocations, decontamination, language, line_dedup, packing, repeated_passages, shingle_join,
+    token_counts, token_files, toxicity,
 )
 from mercado.llm.neighbours import PermutationIndex
 from mercado.llm.tokens import tokenizer_file
@@ -101,3 +102,14 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in documents."""
     return decontamination.find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def strongest_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language."""
+    return collocations.collocations(read(spark, folder, "documents"), new_run_folder(spark, "collocations"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 20 words that occur earlier."""
+    kept = repeated_passages.remove_repeated_passages(read(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "text")
