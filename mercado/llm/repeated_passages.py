@@ -180,19 +180,27 @@ def _repeats(texts: DataFrame, size: int) -> DataFrame:
         keys, places = np.concatenate(keys), np.concatenate(places)
         order, _, later = _later(keys, places)
         found = np.concatenate([*found, places[order][later]])
+        home = mix(found["id"].view(np.uint64))
+        order = np.argsort(home)
+        rows = [(b, found[order[at]].tobytes()) for b, at in bucket_cuts(home[order], bits)]
+        yield pa.record_batch({"bucket": pa.array([b for b, _ in rows], pa.int32()),
+                               "places": pa.array([part for _, part in rows], pa.binary())})
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [np.frombuffer(part.as_buffer(), dtype=_PLACE) for batch in batches for part in batch["places"]]
+        found = np.concatenate([*parts, np.empty(0, _PLACE)])
         found = found[np.lexsort((found["version"], found["id"]))]
         new = np.ones(len(found), dtype=bool)
         new[1:] = (found["id"][1:] != found["id"][:-1]) | (found["version"][1:] != found["version"][:-1])
         cuts = np.flatnonzero(new)
         starts = found["start"].tobytes()
-        ends = [*cuts[1:], len(found)]
         yield pa.record_batch({
             "id": pa.array(found["id"][cuts]), "version": pa.array(found["version"][cuts]),
-            "starts": pa.array([starts[4 * i:4 * j] for i, j in zip(cuts, ends)], pa.binary())})
+            "starts": pa.array([starts[4 * i:4 * j] for i, j in zip(cuts, [*cuts[1:], len(found)])], pa.binary())})
 
     return (texts.mapInArrow(send, "bucket int, keys binary, places binary")
-            .repartitionById(1 << bits, "bucket").mapInArrow(compare, "id long, version int, starts binary")
-            .groupBy("id", "version").agg(F.collect_list("starts").alias("starts")))
+            .repartitionById(1 << bits, "bucket").mapInArrow(compare, "bucket int, places binary")
+            .repartitionById(1 << bits, "bucket").mapInArrow(gather, "id long, version int, starts binary"))
 
 
 def remove_repeated_passages(documents: DataFrame, size: int = 20) -> DataFrame:
@@ -219,11 +227,8 @@ def remove_repeated_passages(documents: DataFrame, size: int = 20) -> DataFrame:
                 words = _WORD.findall(utf8(text.as_py()))
                 given.append(len(words))
                 if starts.is_valid:
-                    change = np.zeros(len(words) + 1, dtype=np.int32)
-                    for part in starts.as_py():
-                        first = np.frombuffer(part, dtype="<i4")
-                        np.add.at(change, first, 1)
-                        np.add.at(change, first + size, -1)
+                    first = np.frombuffer(starts.as_buffer(), dtype="<i4")
+                    change = np.bincount(first, minlength=len(words) + 1) - np.bincount(first + size, minlength=len(words) + 1)
                     words = list(itertools.compress(words, np.cumsum(change[:-1]) == 0))
                 removed.append(given[-1] - len(words))
                 kept.append(b" ".join(words).decode())
