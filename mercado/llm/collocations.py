@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercado.llm.key_filter import KeyFilter, frequent_keys
+from mercado.llm.key_filter import KeyFilter, bucket_bits, bucket_cuts, frequent_keys
 from mercado.llm.repeated_passages import run_hashes
 from mercado.llm.texts import groups_of_texts, mix, utf8, word_hashes
 from mercado.operators.ranking import rank_within
@@ -93,23 +93,38 @@ def phrase_counts(documents: DataFrame, least: int, longest: int) -> DataFrame:
 
     phrases = spark.sparkContext.broadcast(frequent_keys(texts, long, enough))
 
+    bits = bucket_bits(texts)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Packed phrases and counts, by bucket of the phrase."""
         for batch in batches:
             for language, words in _by_language(batch):
-                found, lengths, counts = [""], [0], [len(words.hashes)]
+                rows = [(0, "", np.array([len(words.hashes)]).tobytes())]
                 for length in range(1, longest + 1):
                     at, keys = words.keys(length)
                     known = (pairs if length < 3 else phrases).value.holds(keys)
-                    _, first, number = np.unique(keys[known], return_index=True, return_counts=True)
-                    found += [words.phrase(i, length) for i in at[known][first].tolist()]
-                    lengths += [length] * len(first)
-                    counts += number.tolist()
-                yield pa.record_batch({"lang": pa.array([language] * len(found)), "phrase": pa.array(found, pa.string()),
-                                       "words": pa.array(lengths, pa.int32()), "n": pa.array(counts, pa.int64())})
-
-    return (texts.mapInArrow(count, "lang string, phrase string, words int, n long")
-            .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
-            .filter((F.col("words") == 0) | (F.col("n") >= least)))
+                    keys, first, counts = np.unique(keys[known], return_index=True, return_counts=True)
+                    found = [words.phrase(i, length) for i in at[known][first].tolist()]
+                    rows += [(b, "\n".join(found[part]), counts[part].tobytes()) for b, part in bucket_cuts(keys, bits)]
+                buckets, found, counts = zip(*rows)
+                yield pa.record_batch({"bucket": pa.array(buckets, pa.int32()), "lang": pa.array([language] * len(rows)),
+                                       "phrases": pa.array(found, pa.string()), "counts": pa.array(counts, pa.binary())})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[tuple[str, str], int] = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                for phrase, n in zip(row["phrases"].split("\n"), np.frombuffer(row["counts"], dtype=np.int64).tolist()):
+                    key = row["lang"], phrase
+                    totals[key] = totals.get(key, 0) + n
+        kept = [(*key, len(key[1].split(" ")) if key[1] else 0, n) for key, n in totals.items() if n >= least or not key[1]]
+        totals.clear()
+        for i in range(0, len(kept), 100_000):
+            yield pa.record_batch([pa.array(column, kind) for column, kind in zip(
+                zip(*kept[i:i + 100_000]), (pa.string(), pa.string(), pa.int32(), pa.int64()))], ["lang", "phrase", "words", "n"])
+
+    return (texts.mapInArrow(count, "bucket int, lang string, phrases string, counts binary")
+            .repartitionById(1 << bits, "bucket").mapInArrow(add, "lang string, phrase string, words int, n long"))
 
 
 def _whole(number: str | Column) -> Column:
