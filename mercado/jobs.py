@@ -24,6 +24,8 @@ from mercado.plans import (
     quality,
     recommend,
     reviews,
+    sales,
+    sellers,
     sketches,
     trends,
 )
@@ -417,6 +419,41 @@ def cancellation_rates(spark: SparkSession, folder: str) -> DataFrame:
     return products.cancellation_rates(t.shop_orders, t.buyers)
 
 
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return sales.sales_cube(t.order_lines, t.shop_orders, t.buyers, t.catalog_products)
+
+
+def revenue_growth_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return sales.revenue_growth_drivers(t.order_lines, t.shop_orders, t.catalog_products)
+
+
+def seller_payment_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly statements, written with a folder for each month."""
+    t = _t(spark, folder)
+    statements = sellers.seller_payment_split(t.order_payments, t.order_lines, t.shop_orders)
+    out = new_run_folder(spark, "seller_payment_split")
+    statements.write.partitionBy("month").parquet(out)
+    return spark.read.schema(statements.schema).parquet(out).select(*statements.columns)
+
+
+def nearer_seller_options(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return sellers.nearer_seller_options(t.order_lines, t.shop_orders, t.buyers, t.merchants, t.zip_locations)
+
+
+def seller_rating_at_sale(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return sellers.seller_rating_at_sale(t.partner_sales, t.partner_reviews)
+
+
+def seller_churn_risk(spark: SparkSession, folder: str) -> DataFrame:
+    out = new_run_folder(spark, "seller_churn_risk")
+    scored = sellers.seller_churn_risk(_t(spark, folder).partner_sales, os.path.join(out, "model"))
+    return _written(scored, os.path.join(out, "predictions"))
+
+
 # Reviews
 
 def state_review_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -555,10 +592,16 @@ def review_sentiment_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    out = new_run_folder(spark, "product_recommendations")
-    recs = recommend.product_recommendations(t.shop_orders, t.order_lines, t.buyers,
-                                             model_path=os.path.join(out, "model"))
-    return _written(recs, os.path.join(out, "recommendations"))
+    return _written(recommend.product_recommendations(t.shop_orders, t.order_lines, t.buyers),
+                    new_run_folder(spark, "product_recommendations"))
+
+
+def recommendation_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every person's hits; the share of persons hit is written beside them."""
+    out = new_run_folder(spark, "recommendation_hit_rate")
+    hits = _written(recommend.held_out_hits(_t(spark, folder).partner_sales), os.path.join(out, "hits"))
+    _written(recommend.hit_shares(hits), os.path.join(out, "shares"))
+    return hits
 
 
 def daily_order_forecast(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,89 +1,106 @@
-"""Product recommendations from everyone's purchase history, by implicit
-alternating least squares (MLlib ALS).
-
-A person's preference for a product is the number of their orders that
-contain it; ALS factors the person-by-product matrix into ``rank``-wide
-vectors, and a person's top products are those with the largest dot product.
-Each person's row count is bounded by the catalog, because purchases are
-first reduced to one row per (person, product) with a partial aggregate.
+"""Product recommendations from what persons buy soon before or after each other.
+
+Products are neighbours if persons buy both within a few purchases.  A person's
+candidates are the neighbours of what they have bought, so nobody is compared with
+the whole catalog.  Work grows with the purchases, also for persons who buy a lot.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercado.operators import global_position
-from mercado.session import ensure_checkpoint_dir
-
-
-@dataclass
-class Recommender:
-    """A fitted model with the integer ids it was trained on."""
-
-    model: ALSModel
-    persons: DataFrame   # customer_unique_id, _u
-    products: DataFrame  # product_id, _p
-    bought: DataFrame    # customer_unique_id, product_id, orders
-
-
-def purchase_counts(orders: DataFrame, lines: DataFrame, buyers: DataFrame) -> DataFrame:
-    """Distinct orders per (person, product); repeated rows count once."""
-    return (lines.select("order_id", "product_id").distinct()
-            .join(orders.select("order_id", "customer_id").distinct(), "order_id")
-            .join(buyers.select("customer_id", "customer_unique_id"), "customer_id")
-            .groupBy("customer_unique_id", "product_id").agg(F.count("*").alias("orders")))
-
-
-def _dense_ids(values: DataFrame, key: str, name: str) -> DataFrame:
-    """0-based integer ids for the distinct values of ``key``, numbered in
-    sorted order without gathering the values on the driver."""
-    ids = global_position(values.select(key).distinct(), [F.col(key)], name)
-    return ids.select(key, F.col(name).cast("int").alias(name))
-
-
-def train_recommender(orders: DataFrame, lines: DataFrame, buyers: DataFrame, rank: int = 16,
-                      max_iter: int = 10, reg: float = 0.05, alpha: float = 10.0,
-                      seed: int = 7) -> Recommender:
-    """Fit implicit ALS on the purchase counts of every person."""
-    spark = orders.sparkSession
-    ensure_checkpoint_dir(spark)
-    bought = purchase_counts(orders, lines, buyers)
-    persons = _dense_ids(bought, "customer_unique_id", "_u")
-    products = _dense_ids(bought, "product_id", "_p")
-    ratings = (bought.join(persons, "customer_unique_id").join(products, "product_id")
-               .select("_u", "_p", F.col("orders").cast("float").alias("orders")))
-    als = ALS(userCol="_u", itemCol="_p", ratingCol="orders", implicitPrefs=True, rank=rank,
-              maxIter=max_iter, regParam=reg, alpha=alpha, seed=seed, coldStartStrategy="drop",
-              checkpointInterval=5)
-    return Recommender(als.fit(ratings), persons, products, bought)
-
-
-def recommendations(fitted: Recommender, k: int = 10) -> DataFrame:
-    """Each person's ``k`` highest-scored products (fewer only when the
-    catalog is smaller), ranked 1..k, with whether the person has bought the
-    product before.  MLlib keeps a bounded top-``k`` per person while it
-    scores factor blocks, so no person's candidate list is ever materialised."""
-    top = fitted.model.recommendForAllUsers(k)
-    ranked = top.select("_u", F.posexplode("recommendations").alias("_pos", "_rec")).select(
-        "_u", (F.col("_pos") + 1).alias("rank"), F.col("_rec._p").alias("_p"),
-        F.col("_rec.rating").cast("double").alias("score"))
-    seen = fitted.bought.select("customer_unique_id", "product_id", F.lit(True).alias("_seen"))
-    return (ranked.join(fitted.persons, "_u").join(fitted.products, "_p")
-            .join(seen, ["customer_unique_id", "product_id"], "left")
-            .select("customer_unique_id", F.col("rank").cast("int").alias("rank"), "product_id",
-                    "score", F.coalesce("_seen", F.lit(False)).alias("bought_before"))
-            .orderBy("customer_unique_id", "rank"))
-
-
-def product_recommendations(orders: DataFrame, lines: DataFrame, buyers: DataFrame, k: int = 10,
-                            model_path: str | None = None) -> DataFrame:
-    """Top ``k`` products per person from implicit ALS over all purchases;
-    the fitted factors are saved to ``model_path`` when given."""
-    fitted = train_recommender(orders, lines, buyers)
-    if model_path:
-        fitted.model.write().overwrite().save(model_path)
-    return recommendations(fitted, k)
+from mercado.operators import global_position, rank_within
+
+PERSON, PRODUCT = "customer_unique_id", "product_id"
+
+
+def first_purchases(purchases: DataFrame) -> DataFrame:
+    """One row per person and product, at its first ``at``."""
+    return purchases.groupBy(PERSON, PRODUCT).agg(F.min("at").alias("at"))
+
+
+def product_neighbours(bought: DataFrame, reach: int = 20, most: int = 100) -> DataFrame:
+    """For each ``product_id`` up to ``most`` others that the same persons bought within
+    ``reach`` different products, with their ``strength``.
+
+    A person counts less the more they have bought, and a product's neighbours
+    are relative to how many persons bought it."""
+    person = Window.partitionBy(PERSON).orderBy("at", PRODUCT)
+    pairs = (bought.withColumn("before", F.collect_list(PRODUCT).over(person.rowsBetween(-reach, -1)))
+             .join(bought.groupBy(PERSON).agg(F.count("*").alias("size")), PERSON)
+             .select(F.col(PRODUCT).alias("a"), F.explode("before").alias("b"), (1 / F.sqrt("size")).alias("weight"))
+             .groupBy("a", "b").agg(F.sum("weight").alias("weight")))
+    both = (pairs.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p"),
+                         "weight").groupBy("p.a", "p.b").agg(F.sum("weight").alias("weight")))
+    persons = bought.groupBy(F.col(PRODUCT).alias("a")).agg(F.count("*").alias("persons"))
+    strong = both.join(persons, "a").withColumn("strength", F.col("weight") / F.col("persons"))
+    return (rank_within(strong, ["a"], [F.desc("strength"), F.asc("b")], "place", most)
+            .select(F.col("a").alias(PRODUCT), F.col("b").alias("neighbour"), "strength"))
+
+
+def best_sellers(bought: DataFrame, k: int) -> DataFrame:
+    """Each person's ``best_sellers``: the ``k`` products bought by most persons, without
+    those that the person has bought; all others if there are fewer."""
+    sold = bought.groupBy(PRODUCT).agg(F.count("*").alias("persons"))
+    places = global_position(sold, [F.desc("persons"), F.asc(PRODUCT)], "place").select(PRODUCT, "place")
+    # Among the first k + n products, at most n are a person's own.
+    wanted = F.sequence(F.lit(0), F.size("own") + k - 1)
+    free = (bought.join(places, PRODUCT).groupBy(PERSON).agg(F.collect_list("place").alias("own"))
+            .select(PERSON, F.posexplode(F.slice(F.array_except(F.transform(wanted, lambda i: i.cast("long")), "own"), 1, k))
+                    .alias("rank", "place")))
+    listed = (free.join(places, "place").groupBy(PERSON)
+              .agg(F.array_sort(F.collect_list(F.struct("rank", PRODUCT))).alias("list")))
+    return listed.select(PERSON, F.col(f"list.{PRODUCT}").alias("best_sellers"))
+
+
+def recommendations(purchases: DataFrame, k: int = 10) -> DataFrame:
+    """For every person of ``purchases`` (``customer_unique_id``, ``product_id``, ``at``) the
+    arrays ``recommended``, ``scores`` and ``best_sellers`` of ``k`` products they haven't
+    bought, best first; all others if there are fewer.
+
+    Best sellers without a score fill up what neighbours leave free."""
+    bought = first_purchases(purchases)
+    own = bought.select(PERSON, F.col(PRODUCT).alias("neighbour"))
+    scored = (bought.join(product_neighbours(bought), PRODUCT)
+              .groupBy(PERSON, "neighbour").agg(F.sum("strength").alias("score"))
+              .join(own, [PERSON, "neighbour"], "left_anti"))
+    top = (rank_within(scored, [PERSON], [F.desc("score"), F.asc("neighbour")], "rank", k).groupBy(PERSON)
+           .agg(F.array_sort(F.collect_list(F.struct("rank", "neighbour", "score"))).alias("top")))
+    popular = best_sellers(bought, k)
+    neighbours = F.coalesce("top.neighbour", F.array().cast("array<string>"))
+    filled = F.slice(F.array_distinct(F.concat(neighbours, F.coalesce("best_sellers", F.array().cast("array<string>")))), 1, k)
+    return (bought.select(PERSON).distinct().join(popular, PERSON, "left").join(top, PERSON, "left").select(
+        PERSON, filled.alias("recommended"), F.col("top.score").alias("scores"),
+        F.coalesce("best_sellers", F.array().cast("array<string>")).alias("best_sellers")))
+
+
+def product_recommendations(orders: DataFrame, lines: DataFrame, buyers: DataFrame, k: int = 10) -> DataFrame:
+    """``k`` products that each person hasn't bought yet, ranked from 1; ``score`` is NULL
+    for best sellers that fill up the list."""
+    purchases = (lines.select("order_id", PRODUCT).distinct()
+                 .join(orders.select("order_id", "customer_id", F.col("order_purchase_timestamp").alias("at")).distinct(), "order_id")
+                 .join(buyers.select("customer_id", PERSON), "customer_id"))
+    return (recommendations(purchases, k)
+            .select(PERSON, F.posexplode("recommended").alias("place", PRODUCT), "scores")
+            .select(PERSON, (F.col("place") + 1).alias("rank"), PRODUCT, F.get("scores", F.col("place")).alias("score")))
+
+
+def held_out_hits(sales: DataFrame, k: int = 10) -> DataFrame:
+    """Each person's last partner sale against ``k`` recommended products and best
+    sellers, both made from all other sales.  Persons with one sale are left out."""
+    sales = sales.select("sale_id", PERSON, PRODUCT, "sold_at").distinct()
+    last = sales.groupBy(PERSON).agg(F.max(F.struct("sold_at", "sale_id", PRODUCT)).alias("last"))
+    history = sales.join(last.select(F.col("last.sale_id").alias("sale_id")), "sale_id", "left_anti")
+    found = recommendations(history.select(PERSON, PRODUCT, F.col("sold_at").alias("at")), k)
+    holds = lambda products: F.array_contains(products, F.col(PRODUCT))
+    return (found.join(last.select(PERSON, f"last.{PRODUCT}"), PERSON)
+            .select(PERSON, PRODUCT, "recommended", "best_sellers", holds("recommended").alias("hit"),
+                    holds("best_sellers").alias("best_seller_hit")))
+
+
+def hit_shares(hits: DataFrame) -> DataFrame:
+    """The share of persons whose last purchase each list holds."""
+    share = lambda hit: F.avg(F.col(hit).cast("double"))
+    return hits.agg(F.count("*").alias("persons"), share("hit").alias("hit_share"),
+                    share("best_seller_hit").alias("best_seller_hit_share"))

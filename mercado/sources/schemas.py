@@ -1,4 +1,4 @@
-"""Declared schemas of the eight raw order tables.
+"""Declared schemas of the eight raw order tables and the two partner tables.
 
 Tables are always read with these types; nothing is inferred.  ``KEYS`` names
 each table's identifying columns and ``REQUIRED`` the column whose NULL makes a
@@ -91,9 +91,24 @@ SCHEMAS: dict[str, StructType] = {
         ("geolocation_city", StringType()),
         ("geolocation_state", StringType()),
     ),
+    "partner_sales": _schema(
+        ("sale_id", LongType()),
+        ("seller_id", StringType()),
+        ("customer_unique_id", StringType()),
+        ("product_id", StringType()),
+        ("sold_at", TimestampNTZType()),
+        ("price", _MONEY),
+    ),
+    "partner_reviews": _schema(
+        ("sale_id", LongType()),
+        ("review_score", LongType()),
+        ("review_comment_message", StringType()),
+        ("review_creation_date", TimestampNTZType()),
+    ),
 }
 
-TABLES: tuple[str, ...] = tuple(SCHEMAS)
+# The raw order tables; partner tables come from another source.
+TABLES: tuple[str, ...] = tuple(name for name in SCHEMAS if not name.startswith("partner_"))
 
 # Columns that identify a row of each table; zip_locations has no key.
 KEYS: dict[str, tuple[str, ...]] = {

@@ -9,13 +9,13 @@ import os
 
 import duckdb
 
-from mercado.sources import TABLES
+from mercado.sources import SCHEMAS
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with one view per order table of ``folder``."""
+    """A DuckDB connection with one view per table of ``folder``."""
     con = duckdb.connect()
-    for name in TABLES:
+    for name in SCHEMAS:
         path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

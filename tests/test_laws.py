@@ -289,35 +289,6 @@ def test_review_sentiment_runs_on_tables(spark, sample):
     assert scored.where((F.col("p_positive") < 0) | (F.col("p_positive") > 1)).count() == 0
 
 
-def test_recommendations_equal_brute_force_top_k(spark, t):
-    from mercado.plans import recommend
-
-    k = 5
-    fitted = recommend.train_recommender(t.shop_orders, t.order_lines, t.buyers, rank=8, max_iter=5)
-    got = recommend.recommendations(fitted, k).collect()
-    users = {r[0]: np.array(r[1]) for r in fitted.model.userFactors.collect()}
-    items = {r[0]: np.array(r[1]) for r in fitted.model.itemFactors.collect()}
-    person_of = {r[1]: r[0] for r in fitted.persons.collect()}
-    product_of = {r[1]: r[0] for r in fitted.products.collect()}
-    item_ids = sorted(items)
-    matrix = np.stack([items[i] for i in item_ids])
-    bought = {(r[0], r[1]) for r in fitted.bought.collect()}
-    by_person = defaultdict(list)
-    for r in got:
-        by_person[r["customer_unique_id"]].append(r)
-    assert set(by_person) == {person_of[u] for u in users}
-    for u, vector in users.items():
-        rows = by_person[person_of[u]]
-        assert [r["rank"] for r in rows] == list(range(1, min(k, len(item_ids)) + 1))
-        scores = matrix @ vector
-        best = np.sort(scores.astype(np.float32))[::-1][:k]
-        assert np.allclose([r["score"] for r in rows], best, rtol=1e-4, atol=1e-5)
-        for r in rows:
-            j = item_ids.index(next(i for i in item_ids if product_of[i] == r["product_id"]))
-            assert abs(scores[j] - r["score"]) <= 1e-4 * max(1.0, abs(scores[j]))
-            assert r["bought_before"] == ((r["customer_unique_id"], r["product_id"]) in bought)
-
-
 def test_recommendations_cover_every_buyer(spark, sample, t):
     recs = jobs.product_recommendations(spark, sample)
     persons = (t.shop_orders.join(t.order_lines, "order_id", "left_semi")
