@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from mercado.plans import (
+    activity,
+    backlog,
     customers,
     delivery,
     geography,
@@ -26,13 +28,15 @@ from mercado.plans import (
     reviews,
     sales,
     sellers,
+    sequences,
     sketches,
     trends,
 )
-from mercado.session import new_run_folder
+from mercado.session import ensure_checkpoint_dir, new_run_folder
 from mercado.sources import TABLES, Tables, ingest, read_table, upsert
 from mercado.sources import column_types as _column_types
 from mercado.streaming import jobs as streams
+from mercado.streaming import unpaid
 
 
 def _t(spark: SparkSession, folder: str) -> Tables:
@@ -180,6 +184,11 @@ def distance_delivery_bands(spark: SparkSession, folder: str) -> DataFrame:
                                             t.buyers, t.zip_locations)
 
 
+def orders_under_way(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return backlog.orders_under_way(t.shop_orders, t.buyers)
+
+
 # Payments
 
 def payment_growth(spark: SparkSession, folder: str) -> DataFrame:
@@ -319,6 +328,20 @@ def person_address_history(spark: SparkSession, folder: str) -> DataFrame:
                     new_run_folder(spark, "person_address_history"))
 
 
+def active_persons(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the daily sketches, then answer from them alone."""
+    ensure_checkpoint_dir(spark)
+    t = _t(spark, folder)
+    summaries = activity.daily_persons(t.shop_orders, t.buyers, t.partner_sales)
+    return activity.active_persons(_written(summaries, new_run_folder(spark, "active_persons")))
+
+
+def purchase_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    t = _t(spark, folder)
+    return sequences.purchase_sequences(t.partner_sales, t.catalog_products)
+
+
 # Locations
 
 def zip_location_dedupe(spark: SparkSession, folder: str) -> DataFrame:
@@ -535,6 +558,10 @@ def stream_payment_totals(spark: SparkSession, folder: str) -> DataFrame:
     return streams.stream_payment_totals(spark, folder, new_run_folder(spark, "stream_payment_totals"))
 
 
+def stream_order_payments(spark: SparkSession, folder: str) -> DataFrame:
+    return unpaid.stream_order_payments(spark, folder, new_run_folder(spark, "stream_order_payments"))
+
+
 def stream_low_review_alerts(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return streams.stream_low_review_alerts(spark, folder, t.shop_orders, t.buyers, t.order_lines,

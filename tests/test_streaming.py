@@ -192,3 +192,29 @@ def test_buyer_sessions_across_batches_equal_one_batch(spark, sample, scratch):
     whole = streams.stream_buyer_sessions(spark, sample, buyers, os.path.join(scratch, "whole"))
     assert rows_of(result) == rows_of(whole)
     assert result.count() > 0
+
+
+@pytest.mark.parametrize("ahead", ["shop_orders", "order_payments"])
+def test_orders_meet_their_payments_in_any_order(spark, sample, scratch, ahead):
+    """One stream runs ahead, then the other's files arrive, with a restart between."""
+    from mercado.streaming.unpaid import stream_order_payments
+
+    tables = [ahead, *{"shop_orders", "order_payments"} - {ahead}]
+    staged = {t: _split(sample, t, os.path.join(scratch, "staged")) for t in tables}
+    source, out = os.path.join(scratch, "source"), os.path.join(scratch, "out")
+    arrive = lambda table, files: [shutil.copy2(f, os.path.join(source, f"{table}.parquet")) for f in files]
+    for table in tables:
+        os.makedirs(os.path.join(source, f"{table}.parquet"))
+    arrive(ahead, staged[ahead])
+    arrive(tables[1], staged[tables[1]][:1])
+    first = {r.order_id: r for r in stream_order_payments(spark, source, out, max_files_per_trigger=1).collect()}
+    reported = {r.order_id for r in spark.read.parquet(os.path.join(out, "unpaid")).collect()}
+    arrive(tables[1], staged[tables[1]][1:])
+    result = stream_order_payments(spark, source, out, max_files_per_trigger=1)
+    whole = stream_order_payments(spark, sample, os.path.join(scratch, "at_once"))
+    assert same_rows(rows_of(result), rows_of(whole), ordered=False)
+    unpaid = {r.order_id for r in result.filter("state = 'unpaid'").collect()}
+    assert unpaid <= {r.order_id for r in spark.read.parquet(os.path.join(out, "unpaid")).collect()}
+    if ahead == "shop_orders":
+        # Most orders were unpaid for long when the first run ended; nearly all are paid now.
+        assert reported == {o for o, r in first.items() if r.state == "unpaid"} and len(reported) > 10 * len(unpaid) > 0
