@@ -36,7 +36,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = read(spark, folder, "documents").select("doc_id", "text")
     labels = read(spark, folder, "labels").select("doc_id", "toxic")
     held_out = _held_out(4, 2)
-    model = toxicity.fit(documents.join(labels.filter(~held_out), "doc_id"))
+    model = toxicity.fit(documents, labels.filter(~held_out))
     return (toxicity.score_texts(documents, model, threshold=0.3)
             .select("doc_id", held_out.alias("held_out"), "score", "predicted"))
 

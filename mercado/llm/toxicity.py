@@ -2,8 +2,10 @@
 
 A text is the set of its hashed lower-case words and word beginnings.  Besides a weight, each term
 has a short vector, and the product of two terms' vectors is the weight of the
-pair, so that words which mean little alone can count together.  Terms in few
-sample texts, or as common in toxic ones as chance has it, have no say.
+pair, so that words which mean little alone can count together.
+
+Sample texts are few and terms many, so only terms that toxic texts hold more or less
+often than chance has it have a say, alone or together with another one.
 """
 
 from __future__ import annotations
@@ -57,26 +59,50 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def _surprise(toxic: np.ndarray, held: np.ndarray, share: float) -> np.ndarray:
+    """How far the number of toxic texts is from chance, in standard deviations."""
+    return np.abs(toxic - held * share) / np.sqrt(np.maximum(held * share * (1 - share), 1e-9))
+
+
+def _telling_terms(texts: list[np.ndarray], labels: np.ndarray, share: float, least_texts: int,
+                   alone: float, paired: float, most_paired: int) -> np.ndarray:
+    """Terms whose surprise is at least ``alone``, and those that reach ``paired`` together
+    with another one.  Pairs are looked for among the ``most_paired`` most common of
+    the other terms."""
+    count = lambda some: np.bincount(np.concatenate([*some, np.empty(0, np.int32)]), minlength=1 << BITS)
+    held = count(texts)
+    telling = (held >= least_texts) & (_surprise(count([t for t, y in zip(texts, labels) if y]), held, share) >= alone)
+    others = np.argsort(-np.where(telling | (held < least_texts), 0, held), kind="stable")[:most_paired]
+    column = np.full(1 << BITS, -1)
+    column[others] = np.arange(len(others))
+    has = np.zeros((len(texts), len(others)), dtype=np.float32)
+    for row, text in zip(has, texts):
+        at = column[text]
+        row[at[at >= 0]] = 1
+    toxic = has[labels > 0]
+    pairs = np.triu(_surprise(toxic.T @ toxic, has.T @ has, share) >= paired, 1)
+    telling[others[pairs.any(axis=0) | pairs.any(axis=1)]] = True
+    return np.flatnonzero(telling)
+
+
 def _train(texts: list[np.ndarray], labels: np.ndarray, factors: int, rounds: int,
-           least_texts: int, least_surprise: float, shrink: float) -> ToxicityModel:
+           shrink: float, **choice) -> ToxicityModel:
     """Adagrad on the log loss, with an L1 penalty that keeps uninformative terms
     at exactly zero."""
-    count = lambda some: np.bincount(np.concatenate([*some, np.empty(0, np.int32)]), minlength=1 << BITS)
-    toxic = count([t for t, y in zip(texts, labels) if y])
-    held = toxic + count([t for t, y in zip(texts, labels) if not y])
     share = labels.mean() if len(labels) else 0.5
-    surprise = np.abs(toxic - held * share) / np.sqrt(np.maximum(held * share * (1 - share), 1e-9))
-    known = np.flatnonzero((held >= least_texts) & (surprise >= least_surprise))
+    known = _telling_terms(texts, labels, share, **choice)
     place = np.zeros(1 << BITS, dtype=np.int32)
     place[known] = np.arange(1, len(known) + 1)
     random = np.random.default_rng(5)
     size = len(known) + 1
     table = np.zeros((size, factors + 1))
-    table[:, 1:] = random.normal(0, 0.01, (size, factors))
+    table[:, 1:] = random.normal(0, 0.1, (size, factors))
     seen, bias = np.full(table.shape, 1e-2), np.log(_PRIOR / (1 - _PRIOR))
     weight = np.where(labels > 0, _PRIOR / max(share, 1e-9), (1 - _PRIOR) / max(1 - share, 1e-9))
     rows = [place[t] for t in texts]
     rows = [np.append(r[r > 0], 0) for r in rows]
+    # Vectors start small and would vanish under the full penalty before they learn.
+    penalty = np.append(shrink, np.full(factors, shrink / 10))
     for _ in range(max(rounds, -(-_LEAST_STEPS * 128 // max(len(rows), 1)))):
         order = random.permutation(len(rows))
         for start in range(0, len(order), 128):
@@ -96,21 +122,23 @@ def _train(texts: list[np.ndarray], labels: np.ndarray, factors: int, rounds: in
             seen[used] += step**2
             rate = 0.1 / np.sqrt(seen[used])
             new = table[used] - rate * step
-            table[used] = np.sign(new) * np.maximum(np.abs(new) - rate * shrink, 0)
+            table[used] = np.sign(new) * np.maximum(np.abs(new) - rate * penalty, 0)
             table[0] = 0
             bias -= 0.1 * error.sum()
     return ToxicityModel(place, table[:, 0].copy(), table[:, 1:].copy(), float(bias))
 
 
-def fit(labelled: DataFrame, per_class: int = 4000, factors: int = 4, rounds: int = 8,
-        least_texts: int = 3, least_surprise: float = 3.0, shrink: float = 1e-3) -> ToxicityModel:
-    """Learn from ``doc_id``, ``text`` and ``toxic`` (0 or 1) of ``labelled``.
+def fit(documents: DataFrame, labels: DataFrame, per_class: int = 4000, factors: int = 4, rounds: int = 8,
+        shrink: float = 1e-3, least_texts: int = 3, alone: float = 3.0, paired: float = 6.0,
+        most_paired: int = 2000) -> ToxicityModel:
+    """Learn from the ``text`` of ``documents`` and ``toxic`` (0 or 1) of ``labels``, which
+    share ``doc_id``.
 
-    About ``per_class`` texts of each class are used, and only their hashed terms
-    reach the Spark driver.  Rows without a label are passed over; without any
-    rows, every text scores one half."""
+    About ``per_class`` labels of each class are drawn before any text is read, and
+    only the hashed terms of their texts reach the Spark driver.  Rows without a label
+    are passed over; without any rows, every text scores one half."""
 
-    share_package(labelled.sparkSession)
+    share_package(documents.sparkSession)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,12 +147,13 @@ def fit(labelled: DataFrame, per_class: int = 4000, factors: int = 4, rounds: in
                 "terms": pa.array([terms(t.as_py()).tobytes() for t in batch["text"]], pa.binary()),
             })
 
-    rows = labelled.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")).filter("toxic is not null")
-    sample = (sample_per_class(rows, "toxic", per_class).select("doc_id", "toxic", "text")
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter("toxic is not null")
+    drawn = sample_per_class(known, "toxic", per_class).select("doc_id", "toxic")
+    sample = (documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("toxic", "text")
               .mapInArrow(hashed, "toxic int, terms binary").orderBy("terms", "toxic").collect())
     texts = [np.frombuffer(row["terms"], dtype=np.int32) for row in sample]
     return _train(texts, np.array([row["toxic"] for row in sample], dtype=float), factors,
-                  rounds, least_texts, least_surprise, shrink)
+                  rounds, shrink, least_texts=least_texts, alone=alone, paired=paired, most_paired=most_paired)
 
 
 def score_texts(documents: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
