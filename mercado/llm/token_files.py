@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from mercado.llm.tokens import shared_encoder
 from mercado.llm.workers import share_package
 
+#: NULL ids come before all others.
+_FIRST = -1 << 63
 #: Lengths in bytes of the four ranks that a control byte describes.
 _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
@@ -53,10 +55,20 @@ def _tokenize(tokenizer_path: str, end_id: int):
         for batch in batches:
             ids = [np.concatenate([encoder.encode(text.as_py()), end]) for text in batch["text"]]
             small = [x.astype("<u2") if x.max() < 1 << 16 else x for x in ids]
+            # The counts of a batch's ids go with its first row.
+            counts = np.zeros(encoder.tokenizer.get_vocab_size() + 1, dtype=np.int64)
+            for x in ids:
+                if len(x) > len(counts) // 8:
+                    counts += np.bincount(x, minlength=len(counts))
+            some = [x for x in ids if len(x) <= len(counts) // 8]
+            for start in range(0, len(some), 200):
+                counts += np.bincount(np.concatenate(some[start:start + 200]), minlength=len(counts))
+            used = np.flatnonzero(counts)
             yield pa.record_batch({
                 "doc_id": batch["doc_id"],
                 "n_tokens": pa.array(map(len, ids), pa.int64()),
                 "ids": pa.array([x.tobytes() for x in small], pa.binary()),
+                "counts": pa.array([np.stack([used, counts[used]]).tobytes(), *[None] * (len(ids) - 1)][:len(ids)], pa.binary()),
             })
     return run
 
@@ -66,19 +78,13 @@ def _ids(raw: bytes, count: int) -> np.ndarray:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(1, dtype=np.int64)
     for batch in batches:
-        for start in range(0, batch.num_rows, 200):
-            part = batch.slice(start, 200)
-            ids = [_ids(*row) for row in zip(part["ids"].to_pylist(), part["n_tokens"].to_pylist())]
-            found = np.bincount(np.concatenate(ids), minlength=len(counts))
-            found[:len(counts)] += counts
-            counts = found
-    ids = np.flatnonzero(counts)
-    yield pa.record_batch({"id": pa.array(ids, pa.int64()), "n": pa.array(counts[ids], pa.int64())})
+        for raw in batch["counts"]:
+            ids, counts = np.frombuffer(raw.as_buffer(), dtype=np.int64).reshape(2, -1)
+            yield pa.record_batch({"id": pa.array(ids), "n": pa.array(counts)})
 
 
-def _code(ids_by_rank: np.ndarray):
+def _code(ids_by_rank: np.ndarray, bounds: list[int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = np.zeros(int(ids_by_rank.max(initial=0)) + 1, dtype="<u4")
         ranks[ids_by_rank] = np.arange(len(ids_by_rank))
@@ -86,6 +92,7 @@ def _code(ids_by_rank: np.ndarray):
             sizes = batch["n_tokens"].to_pylist()
             coded = [encode_ranks(ranks[_ids(raw, n)]) for raw, n in zip(batch["ids"].to_pylist(), sizes)]
             yield pa.record_batch({
+                "part": pa.array(np.searchsorted(bounds, batch["doc_id"].fill_null(_FIRST)), pa.int32()),
                 "doc_id": batch["doc_id"],
                 "n_tokens": batch["n_tokens"],
                 "control": pa.array([c for c, _ in coded], pa.binary()),
@@ -111,25 +118,28 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str, en
     ``end_id`` follows each document's ids, so a NULL or empty text is that one
     id.  Rows that share a ``doc_id`` all stay, in any order.  Only ``doc_id``
     and ``text`` are read.  The ids are first written below ``folder`` as they
-    are, to count them and then code them without tokenizing twice."""
+    are, with counts, to code them without tokenizing twice."""
     spark = documents.sparkSession
     share_package(spark)
     raw_folder = os.path.join(folder, "raw_ids")
     (documents.select(F.col("doc_id").cast("long"), "text")
-     .mapInArrow(_tokenize(tokenizer_path, end_id), "doc_id long, n_tokens long, ids binary")
+     .mapInArrow(_tokenize(tokenizer_path, end_id), "doc_id long, n_tokens long, ids binary, counts binary")
      .write.option("compression", "zstd").parquet(raw_folder))
     raw = spark.read.parquet(raw_folder)
 
     # One row per id of the vocabulary, which the tokenizer bounds.
-    counts = raw.select("n_tokens", "ids").mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = raw.select("counts").filter("counts IS NOT NULL").mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     ids = [row["id"] for row in counts.orderBy(F.desc("n"), "id").select("id").collect()]
     (spark.createDataFrame(list(enumerate(ids)), "rank long, id long").coalesce(1)
      .write.parquet(os.path.join(folder, "ranks")))
 
-    (raw.mapInArrow(_code(np.array(ids, dtype=np.int64)), "doc_id long, n_tokens long, control binary, data binary")
-     .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(_number, "doc_id long, n_tokens long, control binary, data binary, part_start long")
-     .withColumn("part", F.spark_partition_id())
+    # Ranges of document ids with about as many documents each.
+    parts = max(raw.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    bounds = raw.agg(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)] or [0.5], 100 * parts)).first()[0]
+    columns = "part int, doc_id long, n_tokens long, control binary, data binary"
+    (raw.select("doc_id", "n_tokens", "ids").mapInArrow(_code(np.array(ids, dtype=np.int64), bounds or []), columns)
+     .repartitionById(len(bounds or []) + 1, "part").sortWithinPartitions("doc_id")
+     .mapInArrow(_number, f"{columns}, part_start long")
      .write.option("compression", "zstd").parquet(os.path.join(folder, "documents")))
 
 
