@@ -94,9 +94,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines that repeat an earlier line."""
-    documents = read(spark, folder, "documents").select("doc_id", "text")
-    lines = line_dedup.repeated_lines(documents, new_run_folder(spark, "repeated_lines"))
-    return line_dedup.remove_lines(documents, lines)
+    return line_dedup.without_repeated_lines(read(spark, folder, "documents").select("doc_id", "text"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,78 +1,234 @@
 """Removing lines that repeat earlier lines of a corpus, exactly or nearly.
 
-Lines are compared by an exact join of their sets of words: prefixes in order of
-rarity propose pairs, the words' places and the sets' sizes bound what they can
-have in common, and whole sets decide.
+Lines are compared by an exact join of their sets of words.  A set's words are
+ordered from rare to common.  Two sets that match share their two rarest common words
+within a short prefix of both, so lines are posted by pairs of prefix words.  Most
+pairs occur once in the corpus; only the lines of the others are shuffled.  Where
+lines meet, their sizes and then their whole sets decide.
 """
 
 from __future__ import annotations
 
-import os
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercado.llm import set_join
-
-
-_PARITY_WORDS = 8
-
-
-def _lines(text: str) -> list[str]:
-    return text.split("\n")
-
-
-def repeated_lines(documents: DataFrame, folder: str, width: int = 1, percent: int = 80) -> DataFrame:
-    """``doc_id`` and ``line`` (from 0) of every line that matches one before it,
-    in order of ``doc_id`` and line number.
-
-    A line's set are its distinct words, or runs of ``width`` words, or all its
-    words if it has fewer; lines match when their sets' Jaccard similarity is at least
-    ``percent`` %.  Lines without words never match.  Rows that share a ``doc_id``
-    count as one document's versions and don't match each other line by line;
-    NULL ids come first.  Only ``doc_id`` and ``text`` are read.  ``folder`` must be
-    new and on shared storage; tables between the steps are written there."""
-    spark = documents.sparkSession
-    texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
-
-    def written(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(os.path.join(folder, name))
-        return spark.read.parquet(os.path.join(folder, name))
-
-    profiles = set_join.SetProfiles(texts, os.path.join(folder, "profiles"), _lines, width, percent, _PARITY_WORDS)
-    lines = profiles.sets.filter("size > 0").select("set_id", F.struct("id", "part").alias("at"))
-    first = written(lines.groupBy("set_id").agg(F.min("at").alias("first")), "first_lines")
-
-    def later(pairs: DataFrame, name: str) -> DataFrame:
-        """Sets whose first line is after that of a set which they match."""
-        sets = written(set_join.whole_sets(profiles, pairs), f"sets_{name}")
-        side = lambda key, place: first.select(F.col("set_id").alias(key), F.col("first").alias(place))
-        return (set_join.matching(pairs, sets, percent).join(side("a", "x"), "a").join(side("b", "y"), "b")
-                .select(F.when(F.col("x") > F.col("y"), F.col("a")).otherwise(F.col("b")).alias("set_id")).distinct())
-
-    led = written(set_join.pairs_with_leader(profiles.met, percent), "first_pairs")
-    repeats = written(later(led, "first"), "first_repeats")
-    state = (profiles.state().join(first, "set_id")
-             .join(repeats.withColumn("repeats", F.lit(True)), "set_id", "left"))
-    unsettled = F.col("x.repeats").isNull() & (F.col("y.first") < F.col("x.first"))
-    further = set_join.open_pairs(profiles.met, state, unsettled, percent, _PARITY_WORDS)
-    further = written(further.join(led, ["a", "b"], "left_anti"), "further_pairs")
-    if not further.isEmpty():
-        repeats = repeats.union(later(further, "further"))
-
-    marked = first.join(repeats.distinct().withColumn("repeats", F.lit(True)), "set_id", "left")
-    return (lines.join(marked, "set_id").filter(F.col("repeats").isNotNull() | (F.col("at") > F.col("first")))
-            .filter(F.col("at.id") != set_join.NO_ID)
-            .select(F.col("at.id").alias("doc_id"), F.col("at.part").alias("line")).distinct())
-
-
-def remove_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
-    """``documents`` without the given ``lines`` (``doc_id``, ``line``).  All columns
-    stay; documents that lose all their words go.  Rows with a NULL id stay as
-    they are."""
-    removed = lines.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_lines"))
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_lines", i))
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    marked = documents.join(set_join.small(removed), documents["doc_id"] == F.col("_id"), "left")
-    emptied = F.col("_lines").isNotNull() & (F.trim(F.regexp_replace(text, r"\s+", " ")) == "")
-    return (marked.filter(~emptied).withColumn("text", text).select(*documents.columns))
+from mercado.llm.key_filter import bucket_bits, bucket_cuts, frequent_keys
+from mercado.llm.places import NO_ID, PLACE, after_first, by_home, places_of_rows, row_keys
+from mercado.llm.set_join import word_cells, word_rarity
+from mercado.llm.texts import groups_of_texts, mix, utf8, word_hashes
+from mercado.llm.workers import share_package
+
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_TEXTS_AT_ONCE = 1 << 21
+_LINES_AT_ONCE = 1 << 20
+#: Sets of more words are posted by single words: they would have too many pairs.
+_LONG = 30
+#: Postings that a task holds before it sends them.
+_HELD = 500_000
+
+
+class _Lines:
+    """The sets of words of all lines of some texts that have words: ``text`` and ``line``
+    number them, ``words`` has each line's distinct words from ``begins`` on."""
+
+    def __init__(self, group: list[bytes], rarity: np.ndarray, percent: int):
+        data = b"\n".join(group).lower()
+        hashes = word_hashes(data)
+        letters = np.frombuffer(data, dtype=np.uint8)
+        inside = (letters != 32) & ((letters < 9) | (letters > 13))
+        begins = np.flatnonzero(inside & np.append(True, ~inside[:-1])[:len(inside)])
+        line = np.cumsum(letters == 10)[begins]
+        new = np.diff(line, prepend=-1) != 0
+        lines, owner = line[new], np.cumsum(new) - 1
+        first_line = np.cumsum([0, *(text.count(b"\n") + 1 for text in group)])
+        self.text = np.searchsorted(first_line, lines, side="right") - 1
+        self.line = lines - first_line[self.text]
+        # Sorted by line, then from rare to common: 20, 8 and 36 bits.
+        parts = []
+        for start in range(0, len(lines), _LINES_AT_ONCE):
+            i, j = np.searchsorted(owner, [start, start + _LINES_AT_ONCE])
+            some = hashes[i:j]
+            parts.append((start, np.unique((owner[i:j] - start).astype(np.uint64) << np.uint64(44)
+                                           | rarity[word_cells(some)].astype(np.uint64) << np.uint64(36)
+                                           | some & np.uint64((1 << 36) - 1))))
+        sizes = [np.bincount((x >> np.uint64(44)).astype(np.int64), minlength=min(_LINES_AT_ONCE, len(lines) - start))
+                 for start, x in parts]
+        self.words = np.concatenate([x & np.uint64((1 << 44) - 1) for _, x in parts] or [np.empty(0, np.uint64)])
+        self.sizes = np.concatenate(sizes or [np.empty(0, np.int64)])
+        self.begins = np.cumsum(self.sizes) - self.sizes
+        self.sets = mix(np.add.reduceat(mix(self.words), self.begins)) if len(self.sizes) else self.words
+        self.percent = percent
+
+    def keys(self) -> tuple[np.ndarray, np.ndarray]:
+        """Lines and the keys that each is posted by.  Two matching lines share a key."""
+        sizes, percent = self.sizes, self.percent
+        shared = -(-sizes * percent // 100)  # so many words a matching set has in common, at least
+        alone = sizes * 100 < percent * (sizes + 1)  # only equal sets match
+        lines, keys = [np.flatnonzero(alone)], [self.sets[alone]]
+        prefix = np.where(~alone & (sizes <= _LONG), np.minimum(sizes - shared + 2, sizes), 0)
+        for length in np.unique(prefix[prefix > 0]).tolist():
+            some = np.flatnonzero(prefix == length)
+            for j in range(1, length):
+                for i in range(j):
+                    lines.append(some)
+                    keys.append(mix(self.words[self.begins[some] + i] * _STEP + self.words[self.begins[some] + j]))
+        # Sets that can match one above the limit are posted by single words too.
+        some = np.flatnonzero(~alone & (sizes * 100 >= _LONG * percent))
+        length = (sizes - shared + 1)[some]
+        place = np.arange(int(length.sum())) - np.repeat(np.cumsum(length) - length, length)
+        lines.append(np.repeat(some, length))
+        keys.append(mix(self.words[np.repeat(self.begins[some], length) + place]))
+        return np.concatenate(lines), np.concatenate(keys)
+
+
+def _ranges(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All positions of the given ranges, one after the other."""
+    return np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(int(sizes.sum()))
+
+
+def _match(words: np.ndarray, begins: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether the sets ``a`` and ``b`` match, pair by pair."""
+    out = np.minimum(sizes[a], sizes[b]) * 100 >= np.maximum(sizes[a], sizes[b]) * percent
+    at = np.flatnonzero(out)
+    for i in range(0, len(at), 100_000):
+        some = at[i:i + 100_000]
+        x, y = a[some], b[some]
+        pair = np.concatenate([np.repeat(np.arange(len(some)), sizes[x]), np.repeat(np.arange(len(some)), sizes[y])])
+        both = np.sort(pair.astype(np.uint64) << np.uint64(32)
+                       | words[np.concatenate([_ranges(begins[x], sizes[x]), _ranges(begins[y], sizes[y])])])
+        twice = both[1:][both[1:] == both[:-1]] >> np.uint64(32)
+        common = np.bincount(twice.astype(np.int64), minlength=len(some))
+        out[some] = common * 100 >= (sizes[x] + sizes[y] - common) * percent
+    return out
+
+
+def _matches_earlier(keys: np.ndarray, places: np.ndarray, words: np.ndarray, begins: np.ndarray,
+                     sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether each posting matches an earlier one of its key."""
+    order, new, later = after_first(keys, places)
+    start = np.flatnonzero(new)[np.cumsum(new) - 1] if len(new) else order
+    found, open_ = np.zeros(len(keys), dtype=bool), np.flatnonzero(later)
+    # The group's first line settles most; then the one before, the one before that, and so on.
+    back = 0
+    while len(open_):
+        other = open_ - back if back else start[open_]
+        earlier = (places["id"][order[other]] != places["id"][order[open_]]) | (
+            places["start"][order[other]] != places["start"][order[open_]])
+        hit = earlier & _match(words, begins, sizes, order[open_], order[other], percent)
+        found[order[open_[hit]]] = True
+        back += 1
+        open_ = open_[~hit & (open_ - back > start[open_])]
+    return found
+
+
+def _repeats(texts: DataFrame, percent: int) -> DataFrame:
+    """``id``, ``version`` and ``starts`` (line numbers) of lines that match an earlier one."""
+    spark, bits = texts.sparkSession, bucket_bits(texts)
+    rarity = spark.sparkContext.broadcast(word_rarity(texts))
+
+    def lines_of(batch: pa.RecordBatch) -> Iterator[tuple[int, _Lines]]:
+        at = 0
+        for group in groups_of_texts((utf8(text.as_py()) for text in batch["text"]), _TEXTS_AT_ONCE):
+            yield at, _Lines(group, rarity.value, percent)
+            at += len(group)
+
+    def keys_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for _, lines in lines_of(batch):
+            yield lines.keys()[1]
+
+    shared = spark.sparkContext.broadcast(frequent_keys(texts, keys_of, least=2))
+
+    def packed(held: list[tuple]) -> pa.RecordBatch:
+        keys, sets, places, sizes, words = (np.concatenate(some) for some in zip(*held))
+        begins = np.cumsum(sizes) - sizes
+        # Of equal sets of this task only the first is sent; the others are settled.
+        order, new, later = after_first(sets, places)
+        settled = np.unique(places[order[later]])
+        # A line's postings under several keys stay; so do versions of one document.
+        sent = order[~later]
+        sent = sent[np.argsort(keys[sent], kind="stable")]
+        rows = []
+        for bucket, at in bucket_cuts(keys[sent], bits):
+            some = sent[at]
+            rows.append((bucket, keys[some].tobytes(), places[some].tobytes(), sizes[some].astype("<i4").tobytes(),
+                         words[_ranges(begins[some], sizes[some])].tobytes()))
+        rows += [(int(part["start"][0]) % (1 << bits), b"", part.tobytes(), b"", b"")
+                 for part in np.array_split(settled, 1 + len(settled) // 50_000) if len(part)]
+        columns = list(zip(*rows))
+        return pa.record_batch({"bucket": pa.array(columns[0], pa.int32()), **{
+            name: pa.array(column, pa.binary()) for name, column in zip(("keys", "places", "sizes", "words"), columns[1:])}})
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, number = [], 0
+        for batch in batches:
+            ids, versions = batch["id"].to_numpy(), batch["version"].to_numpy()
+            for first, lines in lines_of(batch):
+                line, keys = lines.keys()
+                known = shared.value.holds(keys)
+                line, keys = line[known], keys[known]
+                places = np.empty(len(line), dtype=PLACE)
+                places["id"], places["version"] = ids[first + lines.text[line]], versions[first + lines.text[line]]
+                places["start"] = lines.line[line]
+                sizes = lines.sizes[line]
+                held.append((keys, lines.sets[line], places, sizes,
+                             lines.words[_ranges(lines.begins[line], sizes)].astype("<u4")))
+                number += len(line)
+                if number >= _HELD:
+                    yield packed(held)
+                    held, number = [], 0
+        if number:
+            yield packed(held)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, settled = [], [np.empty(0, PLACE)]
+        for batch in batches:
+            for row in zip(*(batch[name] for name in ("keys", "places", "sizes", "words"))):
+                keys, places, sizes, words = (np.frombuffer(x.as_buffer(), dtype=kind) for x, kind in zip(
+                    row, (np.uint64, PLACE, "<i4", "<u4")))
+                if len(keys):
+                    held.append((keys, places, sizes.astype(np.int64), words))
+                else:
+                    settled.append(places)
+        if held:
+            keys, places, sizes, words = (np.concatenate(some) for some in zip(*held))
+            held.clear()
+            found = _matches_earlier(keys, places, words, np.cumsum(sizes) - sizes, sizes, percent)
+            settled.append(np.unique(places[found]))
+        yield by_home(np.concatenate(settled), bits)
+
+    return places_of_rows(texts.mapInArrow(send, "bucket int, keys binary, places binary, sizes binary, words binary")
+                          .repartitionById(1 << bits, "bucket").mapInArrow(compare, "bucket int, places binary"), bits)
+
+
+def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
+    """``doc_id`` and ``line`` (from 0) of every line that matches one before it, in
+    order of ``doc_id`` and line number.
+
+    Lines match when the Jaccard similarity of their sets of words is at least
+    ``percent`` %; case of A-Z doesn't count.  Lines without words never match.  NULL
+    ids come first and aren't returned.  Rows that share a ``doc_id`` are versions of
+    one document; lines of one number aren't earlier than each other.  Only ``doc_id``
+    and ``text`` are read."""
+    share_package(documents.sparkSession)
+    return (_repeats(documents.select(*row_keys(), "text"), percent).filter(F.col("id") != NO_ID)
+            .select(F.col("id").alias("doc_id"), F.explode(F.array_distinct("starts")).alias("line")).distinct())
+
+
+def without_repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
+    """``documents`` without the lines that ``repeated_lines`` finds, each version of a
+    document by its own text.  All columns stay; documents that lose all their words go.
+    Rows with a NULL id stay as they are."""
+    share_package(documents.sparkSession)
+    columns = documents.columns
+    repeats = _repeats(documents.select(*row_keys(), "text"), percent).filter(F.col("id") != NO_ID)
+    rows = documents.select(F.struct(*columns).alias("row"), *row_keys()).join(repeats, ["id", "version"], "left")
+    parts = F.split("row.text", "\n")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("starts"))
+    left = F.array_join(F.transform(kept, lambda i: F.get(parts, i)), "\n")
+    text = F.when(F.col("starts").isNull(), F.col("row.text")).otherwise(left)
+    return (rows.withColumn("left", text).filter(F.col("starts").isNull() | F.col("left").rlike(r"[^\x09-\x0d ]"))
+            .select(*[F.col("left").alias(c) if c == "text" else F.col(f"row.`{c}`").alias(c) for c in columns]))

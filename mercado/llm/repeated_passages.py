@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercado.llm.key_filter import bucket_bits, bucket_cuts, frequent_keys
+from mercado.llm.places import NO_ID, PLACE, after_first, by_home, places_of_rows, row_keys
 from mercado.llm.texts import groups_of_texts, mix, utf8, words_of_texts
 from mercado.llm.workers import share_package
 
@@ -32,9 +33,6 @@ _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _TEXTS_AT_ONCE = 1 << 21
 #: Passages that a task compares before it sends them.
 _HELD = 2_000_000
-#: Stands for a NULL id, which sorts first.
-_NO_ID = -1 << 63
-_PLACE = np.dtype([("id", "<i8"), ("version", "<i4"), ("start", "<i4")])
 
 
 def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -110,19 +108,8 @@ def _grouped(batch: pa.RecordBatch) -> Iterator[tuple[int, list[bytes]]]:
         at += len(group)
 
 
-def _later(keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order by key and place; whether each is the first of its key, and whether it
-    starts after that."""
-    order = np.lexsort((places["version"], places["start"], places["id"], keys))
-    keys, at = keys[order], places[order]
-    new = np.ones(len(keys), dtype=bool)
-    new[1:] = keys[1:] != keys[:-1]
-    first = at[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(at) else at
-    return order, new, (at["id"] != first["id"]) | (at["start"] != first["start"])
-
-
 def _repeats(texts: DataFrame, size: int) -> DataFrame:
-    """``id``, ``version`` and ``starts`` (packed) of passages that start earlier too."""
+    """``id``, ``version`` and ``starts`` of passages that start earlier too."""
     bits = bucket_bits(texts)
 
     def surroundings(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -133,7 +120,7 @@ def _repeats(texts: DataFrame, size: int) -> DataFrame:
 
     def packed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         keys, places = (np.concatenate(some) for some in zip(*held))
-        order, new, later = _later(keys, places)
+        order, new, later = after_first(keys, places)
         keys, places = keys[order], places[order]
         # Later ones of this task are settled.  Versions that start at one word are all sent, each once.
         new[1:] |= places[1:] != places[:-1]
@@ -156,7 +143,7 @@ def _repeats(texts: DataFrame, size: int) -> DataFrame:
                 known = shared.value.holds(parse.surroundings)
                 passages = passages[known[parse.boundary_in(passages)]] if len(passages) else passages
                 text = parse.text[passages]
-                places = np.empty(len(passages), dtype=_PLACE)
+                places = np.empty(len(passages), dtype=PLACE)
                 places["id"], places["version"] = ids[first + text], versions[first + text]
                 places["start"] = passages - parse.begins[text]
                 held.append((run_hashes(parse.words, size)[passages], places))
@@ -168,39 +155,22 @@ def _repeats(texts: DataFrame, size: int) -> DataFrame:
             yield packed(held)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, places, found = [np.empty(0, np.uint64)], [np.empty(0, _PLACE)], []
+        keys, places, found = [np.empty(0, np.uint64)], [np.empty(0, PLACE)], []
         for batch in batches:
             for own, at in zip(batch["keys"], batch["places"]):
-                at = np.frombuffer(at.as_buffer(), dtype=_PLACE)
+                at = np.frombuffer(at.as_buffer(), dtype=PLACE)
                 if len(own.as_buffer()):
                     keys.append(np.frombuffer(own.as_buffer(), dtype=np.uint64))
                     places.append(at)
                 else:
                     found.append(at)
         keys, places = np.concatenate(keys), np.concatenate(places)
-        order, _, later = _later(keys, places)
+        order, _, later = after_first(keys, places)
         found = np.concatenate([*found, places[order][later]])
-        home = mix(found["id"].view(np.uint64))
-        order = np.argsort(home)
-        rows = [(b, found[order[at]].tobytes()) for b, at in bucket_cuts(home[order], bits)]
-        yield pa.record_batch({"bucket": pa.array([b for b, _ in rows], pa.int32()),
-                               "places": pa.array([part for _, part in rows], pa.binary())})
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [np.frombuffer(part.as_buffer(), dtype=_PLACE) for batch in batches for part in batch["places"]]
-        found = np.concatenate([*parts, np.empty(0, _PLACE)])
-        found = found[np.lexsort((found["version"], found["id"]))]
-        new = np.ones(len(found), dtype=bool)
-        new[1:] = (found["id"][1:] != found["id"][:-1]) | (found["version"][1:] != found["version"][:-1])
-        cuts = np.flatnonzero(new)
-        starts = found["start"].tobytes()
-        yield pa.record_batch({
-            "id": pa.array(found["id"][cuts]), "version": pa.array(found["version"][cuts]),
-            "starts": pa.array([starts[4 * i:4 * j] for i, j in zip(cuts, [*cuts[1:], len(found)])], pa.binary())})
-
-    return (texts.mapInArrow(send, "bucket int, keys binary, places binary")
-            .repartitionById(1 << bits, "bucket").mapInArrow(compare, "bucket int, places binary")
-            .repartitionById(1 << bits, "bucket").mapInArrow(gather, "id long, version int, starts binary"))
+        yield by_home(found, bits)
+
+    return places_of_rows(texts.mapInArrow(send, "bucket int, keys binary, places binary")
+                          .repartitionById(1 << bits, "bucket").mapInArrow(compare, "bucket int, places binary"), bits)
 
 
 def remove_repeated_passages(documents: DataFrame, size: int = 20) -> DataFrame:
@@ -217,8 +187,7 @@ def remove_repeated_passages(documents: DataFrame, size: int = 20) -> DataFrame:
     one that starts at the same word of another version.  Only ``doc_id`` and
     ``text`` are read."""
     share_package(documents.sparkSession)
-    texts = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"),
-                             F.hash("text").alias("version"), "text")
+    texts = documents.select(*row_keys(), "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -227,7 +196,7 @@ def remove_repeated_passages(documents: DataFrame, size: int = 20) -> DataFrame:
                 words = _WORD.findall(utf8(text.as_py()))
                 given.append(len(words))
                 if starts.is_valid:
-                    first = np.frombuffer(starts.as_buffer(), dtype="<i4")
+                    first = starts.values.to_numpy()
                     change = np.bincount(first, minlength=len(words) + 1) - np.bincount(first + size, minlength=len(words) + 1)
                     words = list(itertools.compress(words, np.cumsum(change[:-1]) == 0))
                 removed.append(given[-1] - len(words))
@@ -237,4 +206,4 @@ def remove_repeated_passages(documents: DataFrame, size: int = 20) -> DataFrame:
 
     return (texts.join(_repeats(texts, size), ["id", "version"], "left").select("id", "text", "starts")
             .mapInArrow(cut, "id long, text string, n_words long, n_removed long")
-            .select(F.when(F.col("id") != _NO_ID, F.col("id")).alias("doc_id"), "text", "n_words", "n_removed"))
+            .select(F.when(F.col("id") != NO_ID, F.col("id")).alias("doc_id"), "text", "n_words", "n_removed"))

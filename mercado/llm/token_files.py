@@ -124,7 +124,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str, en
     raw_folder = os.path.join(folder, "raw_ids")
     (documents.select(F.col("doc_id").cast("long"), "text")
      .mapInArrow(_tokenize(tokenizer_path, end_id), "doc_id long, n_tokens long, ids binary, counts binary")
-     .write.option("compression", "zstd").parquet(raw_folder))
+     .write.option("compression", "lz4").parquet(raw_folder))
     raw = spark.read.parquet(raw_folder)
 
     # One row per id of the vocabulary, which the tokenizer bounds.

@@ -69,9 +69,15 @@ class _Pieces(dict):
             self.marks[mark] = np.array(self.ids(mark), dtype="<u4").tobytes()
         return self.marks[mark]
 
+    def _plain(self, word: str) -> bool:
+        """Whether the model takes a word as it is, after ``start``."""
+        return word.isascii() and word.isalpha() and (word.islower() or not self.lower)
+
     def __missing__(self, piece: str) -> bytes:
-        if piece.isascii() and piece.isalpha() and piece.islower():
+        if self._plain(piece):
             found = b"".join([self.bytes[t.id] for t in self.tokenize(self.start + piece)])
+        elif piece[-1:] in ".,;:!?" and self._plain(piece[:-1]):
+            found = b"".join([self.bytes[t.id] for t in self.tokenize(self.start + piece[:-1])]) + self.mark(piece[-1])
         else:
             found = self.find(piece if piece[:1] == "\n" else self.before + piece)
         if len(piece) <= _LONGEST_KEPT:

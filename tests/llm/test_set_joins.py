@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from mercado.llm.line_dedup import remove_lines, repeated_lines
+from mercado.llm.line_dedup import repeated_lines, without_repeated_lines
 from mercado.llm.shingle_join import near_duplicate_groups
 
 
@@ -50,36 +50,51 @@ def test_groups_of_near_duplicates(spark, copies, folder):
     assert [found[i].n_shingles for i in range(len(copies))] == [len(s) for s in sets]
 
 
-@pytest.mark.parametrize("width", [1, 5])
-def test_repeated_lines(spark, copies, folder, width):
+@pytest.mark.parametrize("percent", [80, 60])
+def test_repeated_lines(spark, copies, percent):
     lines = [t for t in copies if t is None or "\n" not in t]
+    # Invented short and middling lines with a word more, less or changed.
+    pick = random.Random(21)
+    for size in [1, 2, 3, 4, 4, 5, 8, 10, 24, 30, 36] * 3:
+        base = [f"s{pick.randrange(9)}" if size < 6 else f"s{pick.randrange(300)}" for _ in range(size)]
+        lines += [" ".join(base), " ".join(base[1:]), " ".join([*base[:-1], "x"]), " ".join(reversed(base)).upper()]
+    pick.shuffle(lines)
     texts = ["\n".join(filter(None, lines[i:i + 4])) for i in range(0, len(lines), 4)]
     seen, expected = [], set()
     for i, text in enumerate(texts):
         for n, line in enumerate(text.split("\n")):
-            own = _set(line, width)
-            if any(_match(own, other, 80) for other in seen):
+            own = _set(line, 1)
+            if any(_match(own, other, percent) for other in seen):
                 expected.add((i, n))
             seen.append(own)
-    rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] + [(None, texts[0], "x")],
-                                 "doc_id long, text string, line string")
-    found = repeated_lines(rows.filter("doc_id is not null"), folder, width)
-    assert {tuple(r) for r in found.collect()} == expected
-    left = {r.doc_id: r.text for r in remove_lines(rows, found).collect()}
-    assert left[None] == texts[0]
+    rows = spark.createDataFrame([(i, t, "x", "y", "z") for i, t in enumerate(texts)],
+                                 "doc_id long, text string, line string, _lines string, starts string").repartition(3)
+    assert {tuple(r) for r in repeated_lines(rows, percent).collect()} == expected
+    left = {r.doc_id: r for r in without_repeated_lines(rows, percent).collect()}
     for i, text in enumerate(texts):
         kept = "\n".join(line for n, line in enumerate(text.split("\n")) if (i, n) not in expected)
-        assert left.get(i, "").strip() == kept.strip()
+        assert (left[i].text if i in left else "").strip() == kept.strip()
+    assert {(r.line, r._lines, r.starts) for r in left.values()} == {("x", "y", "z")}
 
 
-def test_lines_with_a_changed_word(spark, folder):
+def test_odd_rows_of_lines(spark):
+    """Made-up rows: NULLs, repeated ids with equal and other texts, and a million line breaks."""
+    line, other = "this line is in several of the documents", "nothing else looks like this one here"
+    rows = [(None, line), (None, None), (1, f"{line}\n{other}"), (1, f"{line}\n{other}"), (1, f"first\n{line}"), (2, None),
+            (3, "\n" * 1_000_000 + "a last word"), (4, "\n \n"), (5, line)]
+    found = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id, r.text and r.text.strip()) for r in found), key=repr) == sorted([
+        (None, line), (None, None), (1, other), (1, other), (1, "first"), (2, None), (3, "a last word"), (4, "")], key=repr)
+
+
+def test_lines_with_a_changed_word(spark):
     line = "one changed word in the middle must not hide a copied line"
     rows = [(1, line), (2, line.replace("middle", "centre")), (3, "a short line"), (4, "a short text")]
-    found = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), folder)
+    found = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
     assert [tuple(r) for r in found.collect()] == [(2, 0)]
 
 
 def test_no_documents(spark, tmp_path, folder):
     rows = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicate_groups(rows, folder + "_a").count() == 0
-    assert repeated_lines(rows, folder + "_b").count() == 0
+    assert repeated_lines(rows).count() == 0
