@@ -28,8 +28,7 @@ def keep_languages(spark: SparkSession, documents: DataFrame, folder: str) -> Da
 
 def drop_repeated_lines(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Remove lines that repeat earlier ones, and documents left without words."""
-    lines = line_dedup.repeated_lines(documents, new_run_folder(spark, "repeated_lines"))
-    return line_dedup.remove_lines(documents, lines)
+    return line_dedup.without_repeated_lines(documents)
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
