@@ -81,8 +81,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Training sequences of up to 4096 tokens from all documents."""
+    """Training sequences of up to 4096 tokens from all documents, written by length."""
     packed = packing.pack(read(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=2, longest=4096)
+    packed = packing.write_buckets(packed, new_run_folder(spark, "packed_documents"))
     return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 

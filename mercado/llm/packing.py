@@ -74,6 +74,9 @@ def pack(documents: DataFrame, tokenizer_path: str, end_id: int, longest: int =
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _SCHEMA)
 
 
-def write_buckets(packed: DataFrame, folder: str) -> None:
-    """Write packed sequences to ``folder`` with one subfolder per length."""
-    packed.write.partitionBy("length").parquet(folder)
+def write_buckets(packed: DataFrame, folder: str) -> DataFrame:
+    """Write packed sequences to ``folder``, which must be new and on shared storage, with a
+    subfolder for each length, and read them back.  Batches of one length come from one
+    subfolder."""
+    packed.write.option("compression", "zstd").partitionBy("length").parquet(folder)
+    return packed.sparkSession.read.schema(packed.schema).parquet(folder).select(*packed.columns)

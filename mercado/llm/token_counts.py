@@ -25,6 +25,8 @@ from mercado.llm.workers import share_package
 #: How byte-level tokenizers cut text into pre-tokens.
 PRE_TOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _CHUNKS = regex.compile(r"\s+(?!\S)|\s?\S+")
+#: Characters that newer Unicode tables may class otherwise than the tokenizer's.
+_UNCOMMON = regex.compile(r"[^\x00-\u024f]")
 _NO_RANK = np.int64(1) << 40
 
 
@@ -101,10 +103,19 @@ class TokenCounter:
         self.special = regex.compile("|".join(map(regex.escape, self.table.special)) or r"(?!)")
         self.keep = keep
         self.known: dict[str, int] = {}
+        from tokenizers import Tokenizer
+
+        self.pre_tokenizer = Tokenizer.from_file(path).pre_tokenizer
+        self.byte_of = {letter: byte for byte, letter in byte_letters().items()}
+
+    def _pre_tokens(self, chunk: str) -> list[bytes]:
+        if _UNCOMMON.search(chunk):
+            return [bytes(map(self.byte_of.__getitem__, word)) for word, _ in self.pre_tokenizer.pre_tokenize_str(chunk)]
+        return [word.encode() for word in PRE_TOKENS.findall(chunk)]
 
     def _learn(self, chunks: list[str]) -> None:
-        words = [PRE_TOKENS.findall(chunk) for chunk in chunks]
-        flat = [word.encode("utf-8", "replace") for group in words for word in group]
+        words = [self._pre_tokens(chunk) for chunk in chunks]
+        flat = [word for group in words for word in group]
         counts = np.append(count_symbols(flat, self.table), 0) if flat else np.zeros(1, dtype=np.int64)
         first = np.cumsum([0, *map(len, words[:-1])])
         self.known.update(zip(chunks, np.add.reduceat(counts, first).tolist()))

@@ -2,13 +2,12 @@
 
 import os
 import random
-import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from mercado.llm.packing import binary_lengths, pack
+from mercado.llm.packing import binary_lengths, pack, write_buckets
 from mercado.llm.token_counts import TokenCounter, count_tokens
 from mercado.llm.token_files import decode_ranks, encode_ranks, read_token_files, write_token_files
 from mercado.llm.tokens import PieceEncoder
@@ -82,7 +81,22 @@ def test_packing_covers_every_token_once(spark, tokenizer_dir, odd_texts):
         assert np.frombuffer(b"".join(mine["ids"]), "<u4").tolist() == [*ids, 2]
         assert (mine["start"] == mine["length"].cumsum() - mine["length"]).all()
         assert all(n <= 64 and n & (n - 1) == 0 for n in mine["length"])
-    assert zlib.crc32(pieces["ids"][0]) >= 0
+
+
+def test_sequences_lie_in_a_folder_for_each_length(spark, tokenizer_dir, odd_texts, folder):
+    rows = spark.createDataFrame([(i, t, 0) for i, t in enumerate(odd_texts)], DOCUMENTS)
+    packed = pack(rows, os.path.join(tokenizer_dir, "word_bpe_49k.json"), end_id=2, longest=64)
+    found = write_buckets(packed, folder)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, packed.collect()))
+    lengths = {int(name.removeprefix("length=")) for name in os.listdir(folder) if name.startswith("length=")}
+    assert lengths == {r.length for r in packed.select("length").distinct().collect()}
+    assert {len(r.ids) for r in spark.read.parquet(os.path.join(folder, "length=64")).collect()} == {4 * 64}
+
+
+def test_letters_of_newer_unicode_tables(tokenizer_dir):
+    path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
+    texts = ["ab\U0001e6c2c 1\U00016eb4 x", "\U00016eb4\U0001e6c2", "的ab的 \u2003 Ωm\u0301", "é \U0001e6c2's"]
+    assert TokenCounter(path).count(texts) == [len(ids) for ids in _expected(path, texts)]
 
 
 def test_binary_lengths():
