@@ -4,6 +4,10 @@
 takes (spark, documents, folder) and returns a DataFrame that is written as Parquet
 and read again for the next one.  All but the last return the columns of
 ``documents``: ``doc_id``, ``text``, ``lang`` and whatever else the table has.
+
+Documents are named by ``doc_id``.  Rows with a NULL id can't be dropped by it and
+stay; rows that share an id go or stay together.  NULL texts have no letters, so the first
+stage drops them.
 """
 
 from __future__ import annotations
@@ -32,9 +36,10 @@ def drop_repeated_lines(spark: SparkSession, documents: DataFrame, folder: str)
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates."""
+    """Keep the first document of every group of near duplicates.  A NULL id comes first."""
     groups = shingle_join.near_duplicate_groups(documents, new_run_folder(spark, "near_duplicates"))
-    copies = groups.filter(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
+    first = F.col("component_id").eqNullSafe(F.col("doc_id"))
+    copies = groups.filter(F.col("doc_id").isNotNull() & ~first).select("doc_id").distinct()
     return documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
 
 

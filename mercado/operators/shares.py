@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercado.functions.numeric import rounded_quotient
@@ -20,11 +20,13 @@ def grand_total(df: DataFrame, value: Column | str) -> Column:
     return df.select(agg).scalar()
 
 
-def share_of_total(df: DataFrame, value: str, name: str = "share", places: int = 2,
-                   total: Column | None = None) -> DataFrame:
-    """Add each row's percent of the total of ``value``, rounded half away
-    from zero.  ``value`` holds whole numbers; ``total`` defaults to the sum
-    of ``value`` over ``df``, and can be given when the total is cheaper to
-    take from the unaggregated rows."""
-    denominator = grand_total(df, value) if total is None else total
-    return df.withColumn(name, rounded_quotient(F.col(value), denominator, places, 100))
+def total_of_groups(value: Column | str) -> Column:
+    """The sum of ``value`` over all rows of a grouped result.  The few groups meet in
+    one task, so that the table they come from is read only once."""
+    return F.sum(value).over(Window.partitionBy())
+
+
+def share_of_total(df: DataFrame, value: str, name: str = "share", places: int = 2) -> DataFrame:
+    """Add each group's percent of the total of ``value``, rounded half away from
+    zero.  ``df`` is a grouped result and ``value`` holds whole numbers."""
+    return df.withColumn(name, rounded_quotient(F.col(value), total_of_groups(value), places, 100))

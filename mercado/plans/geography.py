@@ -16,7 +16,6 @@ from mercado.operators import (
     zip_state_weights,
 )
 from mercado.operators.geo import STATE, ZIP
-from mercado.operators.shares import grand_total
 
 
 def geo_coverage(geo: DataFrame) -> DataFrame:
@@ -39,8 +38,7 @@ def customer_distribution(buyers: DataFrame, n: int | None = 10) -> DataFrame:
     """Customer ids per state as stored and each state's percent of all ids,
     taken before keeping the ``n`` largest states."""
     counts = buyers.groupBy("customer_state").agg(F.count("customer_id").alias("total_customers"))
-    shared = share_of_total(counts, "total_customers", "customer_distribution_statewise",
-                            total=grand_total(buyers, F.count("customer_id")))
+    shared = share_of_total(counts, "total_customers", "customer_distribution_statewise")
     return top_n(shared, [F.col("total_customers").desc(),
                           F.col("customer_state").asc_nulls_first()], n)
 

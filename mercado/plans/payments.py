@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mercado.functions import cents, month_start, rounded_quotient
 from mercado.operators import compare_periods, global_position, period_change, top_n
-from mercado.operators.shares import grand_total
+from mercado.operators.shares import total_of_groups
 
 PURCHASE = "order_purchase_timestamp"
 
@@ -83,9 +83,8 @@ def payment_type_share(payments: DataFrame) -> DataFrame:
     per_type = payments.groupBy("payment_type").agg(
         F.count("*").alias("payments"),
         F.sum("payment_value").cast("decimal(38,2)").alias("total_value"))
-    everything = grand_total(payments, "payment_value")
-    return (per_type.withColumn("value_share",
-                                rounded_quotient(cents("total_value"), cents(everything), 2, 100))
+    return (per_type.withColumn("value_share", rounded_quotient(
+                cents("total_value"), total_of_groups(cents("total_value")), 2, 100))
             .orderBy(F.col("total_value").desc_nulls_last(),
                      F.col("payment_type").asc_nulls_first()))
 

@@ -32,7 +32,8 @@ def approx_delivery_quantiles(orders: DataFrame, buyers: DataFrame,
                               accuracy: int = 10000) -> DataFrame:
     """Exact order counts and approximate median and 90th percentile of
     delivery days per buyer state (rank error about 1 / ``accuracy``)."""
-    rows = (orders.distinct().where(F.col(PURCHASE).isNotNull() & F.col(DELIVERED).isNotNull())
+    rows = (orders.select("order_id", "customer_id", PURCHASE, DELIVERED).distinct()
+            .where(F.col(PURCHASE).isNotNull() & F.col(DELIVERED).isNotNull())
             .join(buyers.select("customer_id", "customer_state"), "customer_id")
             .withColumn("_days", fractional_days(DELIVERED, PURCHASE)))
     return (rows.groupBy("customer_state").agg(

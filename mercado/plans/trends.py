@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from mercado.functions import calendar_date, month_diff, month_name, month_start, rounded_quotient
 from mercado.operators import period_change, running_total, share_of_total
-from mercado.operators.shares import grand_total
 from mercado.sources.tables import register_view
 
 PURCHASE = "order_purchase_timestamp"
@@ -89,8 +88,7 @@ def orders_by_time_of_day(orders: DataFrame) -> DataFrame:
     percent of all orders."""
     counts = (orders.groupBy(time_of_day(F.col(PURCHASE)).alias("time_of_the_day"))
               .agg(F.count("order_id").alias("total_orders")))
-    shared = share_of_total(counts, "total_orders", "percentage_contribution",
-                            total=grand_total(orders, F.count("order_id")))
+    shared = share_of_total(counts, "total_orders", "percentage_contribution")
     return (shared.select("total_orders", "time_of_the_day", "percentage_contribution")
             .orderBy(F.col("total_orders").desc(), "time_of_the_day"))
 
@@ -158,9 +156,7 @@ def weekday_hour_orders(orders: DataFrame) -> DataFrame:
     weekday = ((F.dayofweek(PURCHASE) + 5) % 7 + 1).cast("int")
     counts = (timed.groupBy(weekday.alias("weekday"), F.hour(PURCHASE).cast("int").alias("hour"))
               .agg(F.count_distinct("order_id").alias("orders")))
-    out = share_of_total(counts, "orders", "share",
-                         total=grand_total(timed, F.count_distinct("order_id")))
-    return out.orderBy("weekday", "hour")
+    return share_of_total(counts, "orders").orderBy("weekday", "hour")
 
 
 def order_status_funnel(orders: DataFrame) -> DataFrame:
