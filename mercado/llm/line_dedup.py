@@ -1,10 +1,11 @@
 """Removing lines that repeat earlier lines of a corpus, exactly or nearly.
 
 Lines are compared by an exact join of their sets of words.  A set's words are
-ordered from rare to common.  Two sets that match share their two rarest common words
-within a short prefix of both, so lines are posted by pairs of prefix words.  Most
-pairs occur once in the corpus; only the lines of the others are shuffled.  Where
-lines meet, their sizes and then their whole sets decide.
+ordered from rare to common, so that two sets that match share a word within a
+short prefix of both, and two words within one a little longer.  Most pairs of
+such words occur in one line only; lines without another pair match nothing and
+go no further.  The others are posted by the words of their prefixes.  Where lines
+meet, their sizes and then their whole sets decide.
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ from mercado.llm.workers import share_package
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _TEXTS_AT_ONCE = 1 << 21
 _LINES_AT_ONCE = 1 << 20
-#: Sets of more words are posted by single words: they would have too many pairs.
-_LONG = 30
+#: Groups that prefix words are dealt over, as a share of the words that may differ.
+#: More groups make fewer pairs, but of more common words.
+_GROUPS = 0.35
 #: Postings that a task holds before it sends them.
 _HELD = 500_000
 
@@ -63,27 +65,56 @@ class _Lines:
         self.sets = mix(np.add.reduceat(mix(self.words), self.begins)) if len(self.sizes) else self.words
         self.percent = percent
 
-    def keys(self) -> tuple[np.ndarray, np.ndarray]:
-        """Lines and the keys that each is posted by.  Two matching lines share a key."""
-        sizes, percent = self.sizes, self.percent
-        shared = -(-sizes * percent // 100)  # so many words a matching set has in common, at least
-        alone = sizes * 100 < percent * (sizes + 1)  # only equal sets match
-        lines, keys = [np.flatnonzero(alone)], [self.sets[alone]]
-        prefix = np.where(~alone & (sizes <= _LONG), np.minimum(sizes - shared + 2, sizes), 0)
-        for length in np.unique(prefix[prefix > 0]).tolist():
-            some = np.flatnonzero(prefix == length)
-            for j in range(1, length):
-                for i in range(j):
-                    lines.append(some)
-                    keys.append(mix(self.words[self.begins[some] + i] * _STEP + self.words[self.begins[some] + j]))
-        # Sets that can match one above the limit are posted by single words too.
-        some = np.flatnonzero(~alone & (sizes * 100 >= _LONG * percent))
-        length = (sizes - shared + 1)[some]
-        place = np.arange(int(length.sum())) - np.repeat(np.cumsum(length) - length, length)
-        lines.append(np.repeat(some, length))
-        keys.append(mix(self.words[np.repeat(self.begins[some], length) + place]))
+    def _shared(self, lines: np.ndarray) -> np.ndarray:
+        """How many words a matching set has in common with each line, at least."""
+        return -(-self.sizes[lines] * self.percent // 100)
+
+    def _prefix(self, lines: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ``length`` rarest words of ``lines``, each with its place in ``lines``."""
+        length = np.minimum(length, self.sizes[lines])
+        return np.repeat(np.arange(len(lines)), length), self.words[_ranges(self.begins[lines], length)]
+
+    def _only_equal(self) -> np.ndarray:
+        """Whether a line is so short that only equal sets match it."""
+        return self.sizes * 100 < self.percent * (self.sizes + 1)
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Lines and keys made of two of their rarer words.  Two matching lines share one.
+
+        Matching sets have their ``k`` rarest common words within a prefix of both.
+        Dealt over ``k - 1`` groups by their hashes, two of these words fall into one
+        group, so only pairs within groups are needed."""
+        equal = np.flatnonzero(self._only_equal())
+        lines, keys = [equal], [self.sets[equal]]
+        low = 1
+        while len(self.sizes) and low <= self.sizes.max():
+            # Sizes from ``low`` to below twice that, and smaller ones that can match those.
+            some = np.flatnonzero(~self._only_equal() & (self.sizes * 100 >= low * self.percent) & (self.sizes < 2 * low))
+            if len(some):
+                groups = int(min(_GROUPS * low * (100 - self.percent) / 100 + 1, self._shared(some).min() - 1, 4095))
+                groups = max(groups, 1)
+                for start in range(0, len(some), _LINES_AT_ONCE):
+                    part = some[start:start + _LINES_AT_ONCE]
+                    owner, words = self._prefix(part, self.sizes[part] - self._shared(part) + groups + 1)
+                    group = mix(words) % np.uint64(groups)
+                    dealt = np.sort(owner.astype(np.uint64) << np.uint64(44) | group << np.uint64(32)
+                                    | words & np.uint64((1 << 32) - 1))
+                    place, word, step = dealt >> np.uint64(32), dealt & np.uint64((1 << 32) - 1), 1
+                    while (same := np.flatnonzero(place[step:] == place[:-step])).size:
+                        lines.append(part[(place[same] >> np.uint64(12)).astype(np.int64)])
+                        keys.append(mix(word[same] * _STEP + word[same + step]))
+                        step += 1
+            low *= 2
         return np.concatenate(lines), np.concatenate(keys)
 
+    def postings(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ``chosen`` lines by the words of their prefixes; two that match share one.
+        Lines that only equal ones match are posted whole."""
+        equal = self._only_equal()[chosen]
+        some = chosen[~equal]
+        owner, words = self._prefix(some, self.sizes[some] - self._shared(some) + 1)
+        return np.concatenate([chosen[equal], some[owner]]), np.concatenate([self.sets[chosen[equal]], mix(words)])
+
 
 def _ranges(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """All positions of the given ranges, one after the other."""
@@ -138,7 +169,7 @@ def _repeats(texts: DataFrame, percent: int) -> DataFrame:
 
     def keys_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for _, lines in lines_of(batch):
-            yield lines.keys()[1]
+            yield lines.pairs()[1]
 
     shared = spark.sparkContext.broadcast(frequent_keys(texts, keys_of, least=2))
 
@@ -167,9 +198,8 @@ def _repeats(texts: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             ids, versions = batch["id"].to_numpy(), batch["version"].to_numpy()
             for first, lines in lines_of(batch):
-                line, keys = lines.keys()
-                known = shared.value.holds(keys)
-                line, keys = line[known], keys[known]
+                line, keys = lines.pairs()
+                line, keys = lines.postings(np.unique(line[shared.value.holds(keys)]))
                 places = np.empty(len(line), dtype=PLACE)
                 places["id"], places["version"] = ids[first + lines.text[line]], versions[first + lines.text[line]]
                 places["start"] = lines.line[line]
