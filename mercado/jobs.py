@@ -16,6 +16,7 @@ from mercado.plans import (
     backlog,
     customers,
     delivery,
+    erasure,
     geography,
     locations,
     models,
@@ -342,6 +343,12 @@ def purchase_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return sequences.purchase_sequences(t.partner_sales, t.catalog_products)
 
 
+def inactive_person_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return erasure.erase_inactive_persons({name: t[name] for name in erasure.ERASED_TABLES},
+                                          new_run_folder(spark, "inactive_person_erasure"))
+
+
 # Locations
 
 def zip_location_dedupe(spark: SparkSession, folder: str) -> DataFrame:
