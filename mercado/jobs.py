@@ -30,6 +30,7 @@ from mercado.plans import (
     sales,
     sellers,
     sequences,
+    sites,
     sketches,
     trends,
 )
@@ -375,6 +376,12 @@ def merchant_city_clean(spark: SparkSession, folder: str) -> DataFrame:
     return locations.merchant_city_clean(t.merchants, t.zip_locations)
 
 
+def warehouse_sites(spark: SparkSession, folder: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    t = _t(spark, folder)
+    return sites.warehouse_sites(t.shop_orders, t.buyers, t.zip_locations)
+
+
 # Products and sellers
 
 def product_performance(spark: SparkSession, folder: str) -> DataFrame:
