@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from mercado.functions import clean_city, day_span, month_diff, month_start, upper_trim
 from mercado.operators import global_position, grand_total
+from mercado.session import ensure_checkpoint_dir
 
 PURCHASE = "order_purchase_timestamp"
 PERSON = "customer_unique_id"
@@ -73,7 +74,8 @@ def rfm_table(orders: DataFrame, buyers: DataFrame, payments: DataFrame) -> Data
 def customer_rfm(orders: DataFrame, buyers: DataFrame, payments: DataFrame) -> DataFrame:
     """Recency, frequency and monetary value per person with 1-5 quintile
     scores from exact global positions (higher is better)."""
-    base = rfm_table(orders, buyers, payments)
+    ensure_checkpoint_dir(orders.sparkSession)
+    base = rfm_table(orders, buyers, payments).checkpoint()
     people = base.select(F.count("*")).scalar()
     out = base
     for value, desc, name in (("recency_days", True, "r_score"), ("frequency", False, "f_score"),
