@@ -53,6 +53,15 @@ def _named(part: Column) -> Column:
     return F.coalesce(part.cast("string"), F.lit("none")).alias("part")
 
 
+def _dealt_by_part(rows: DataFrame) -> DataFrame:
+    """``rows`` with those of one ``part`` side by side, so that few tasks write to it;
+    large parts take several tasks.  Only adaptive execution follows a rebalance hint, and
+    stateful streams run without it."""
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        return rows.hint("rebalance", "part")
+    return rows.repartitionByRange("part", F.xxhash64(*rows.columns))
+
+
 class VersionedTable:
     """A table at ``path`` whose states are versioned and committed.
 
@@ -95,7 +104,7 @@ class VersionedTable:
         version = f"{state['version'] + 1:08d}"
         folder = os.path.join(self.path, f"v={version}")
         rows = df.select(*self.schema.fieldNames(), _named(self.part))
-        rows = rows.repartition(self.writers, "part") if self.writers else rows.hint("rebalance", "part")
+        rows = rows.repartition(self.writers, "part") if self.writers else _dealt_by_part(rows)
         rows.write.mode("overwrite").partitionBy("part").parquet(folder)
         written = [n.removeprefix("part=") for n in fs.list_names(self.spark, folder) if n.startswith("part=")]
         state = {"version": state["version"] + 1,
@@ -114,8 +123,8 @@ class PartedLog:
         self.spark, self.path, self.schema, self.part = spark, path, schema, part
 
     def add(self, rows: DataFrame, batch: str) -> None:
-        (rows.select(*self.schema.fieldNames(), _named(self.part), F.lit(batch).alias("batch"))
-         .hint("rebalance", "part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        named = rows.select(*self.schema.fieldNames(), _named(self.part), F.lit(batch).alias("batch"))
+        (_dealt_by_part(named).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("part", "batch").parquet(self.path))
 
     def read(self, parts: Iterable[str] | None = None, without: str | None = None) -> DataFrame:

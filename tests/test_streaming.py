@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from mercado.plans.pipeline import daily_order_kpis
 from mercado.sources import read_table
-from mercado.sources.upsert import VersionedTable, arrival_order
+from mercado.sources.upsert import PartedLog, VersionedTable, arrival_order
 from mercado.streaming import jobs as streams
 
 from helpers import rows_of, same_rows
@@ -218,3 +218,14 @@ def test_orders_meet_their_payments_in_any_order(spark, sample, scratch, ahead):
     if ahead == "shop_orders":
         # Most orders were unpaid for long when the first run ended; nearly all are paid now.
         assert reported == {o for o, r in first.items() if r.state == "unpaid"} and len(reported) > 10 * len(unpaid) > 0
+
+
+def test_batches_without_adaptive_execution_write_few_files(spark, scratch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(4000).select("id", (F.col("id") % 40).alias("day")).repartition(8)
+    log = PartedLog(session, os.path.join(scratch, "log"), rows.schema, F.col("day"))
+    log.add(rows, "0")
+    assert log.read().distinct().count() == 4000
+    files = [f for _, _, names in os.walk(log.path) for f in names if f.endswith(".parquet")]
+    assert len(files) < 40 + 8
