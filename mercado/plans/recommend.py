@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercado.operators import global_position, rank_within
+from mercado.session import ensure_checkpoint_dir
 
 PERSON, PRODUCT = "customer_unique_id", "product_id"
 
@@ -20,38 +21,36 @@ def first_purchases(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy(PERSON, PRODUCT).agg(F.min("at").alias("at"))
 
 
-def product_neighbours(bought: DataFrame, reach: int = 20, most: int = 100) -> DataFrame:
-    """For each ``product_id`` up to ``most`` others that the same persons bought within
-    ``reach`` different products, with their ``strength``.
+def product_neighbours(bought: DataFrame, sold: DataFrame, reach: int = 20, most: int = 100) -> DataFrame:
+    """For each ``product`` the arrays ``neighbours`` and ``strengths`` of up to ``most``
+    others that the same persons bought within ``reach`` different products.
 
+    ``bought`` has ``person``, ``product`` and ``at``, ``sold`` each product's ``persons``.
     A person counts less the more they have bought, and a product's neighbours
     are relative to how many persons bought it."""
-    person = Window.partitionBy(PERSON).orderBy("at", PRODUCT)
-    pairs = (bought.withColumn("before", F.collect_list(PRODUCT).over(person.rowsBetween(-reach, -1)))
-             .join(bought.groupBy(PERSON).agg(F.count("*").alias("size")), PERSON)
-             .select(F.col(PRODUCT).alias("a"), F.explode("before").alias("b"), (1 / F.sqrt("size")).alias("weight"))
-             .groupBy("a", "b").agg(F.sum("weight").alias("weight")))
-    both = (pairs.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p"),
-                         "weight").groupBy("p.a", "p.b").agg(F.sum("weight").alias("weight")))
-    persons = bought.groupBy(F.col(PRODUCT).alias("a")).agg(F.count("*").alias("persons"))
-    strong = both.join(persons, "a").withColumn("strength", F.col("weight") / F.col("persons"))
-    return (rank_within(strong, ["a"], [F.desc("strength"), F.asc("b")], "place", most)
-            .select(F.col("a").alias(PRODUCT), F.col("b").alias("neighbour"), "strength"))
-
-
-def best_sellers(bought: DataFrame, k: int) -> DataFrame:
-    """Each person's ``best_sellers``: the ``k`` products bought by most persons, without
-    those that the person has bought; all others if there are fewer."""
-    sold = bought.groupBy(PRODUCT).agg(F.count("*").alias("persons"))
-    places = global_position(sold, [F.desc("persons"), F.asc(PRODUCT)], "place").select(PRODUCT, "place")
-    # Among the first k + n products, at most n are a person's own.
-    wanted = F.sequence(F.lit(0), F.size("own") + k - 1)
-    free = (bought.join(places, PRODUCT).groupBy(PERSON).agg(F.collect_list("place").alias("own"))
-            .select(PERSON, F.posexplode(F.slice(F.array_except(F.transform(wanted, lambda i: i.cast("long")), "own"), 1, k))
-                    .alias("rank", "place")))
-    listed = (free.join(places, "place").groupBy(PERSON)
-              .agg(F.array_sort(F.collect_list(F.struct("rank", PRODUCT))).alias("list")))
-    return listed.select(PERSON, F.col(f"list.{PRODUCT}").alias("best_sellers"))
+    person = Window.partitionBy("person")
+    near = person.orderBy("at", "product").rowsBetween(-reach, reach)
+    # Lists are dealt by product before they become pairs, which takes far less room.
+    lists = (bought.select("product", F.collect_list("product").over(near).alias("near"), (1 / F.sqrt(F.count("*").over(person))).alias("weight"))
+             .filter("product IS NOT NULL").repartition("product"))
+    pairs = (lists.select("product", F.explode("near").alias("neighbour"), "weight").filter("neighbour != product")
+             .groupBy("product", "neighbour").agg(F.sum("weight").alias("weight")))
+    strong = pairs.join(sold, "product").withColumn("strength", F.col("weight") / F.col("persons"))
+    return (rank_within(strong, ["product"], [F.desc("strength"), F.asc("neighbour")], "place", most)
+            .groupBy("product").agg(F.collect_list(F.struct("neighbour", "strength")).alias("near"))
+            .select("product", F.col("near.neighbour").alias("neighbours"), F.col("near.strength").alias("strengths")))
+
+
+def best_neighbours(bought: DataFrame, neighbours: DataFrame, k: int) -> DataFrame:
+    """The ``k`` products with the largest ``score`` for each ``person``, without those that
+    they have bought: ``person``, ``neighbour``, ``score`` and ``rank``."""
+    # A product that the person has bought has no strength in one place.
+    lists = bought.join(neighbours, "product").select(
+        "person", F.concat(F.array("product"), "neighbours").alias("neighbour"),
+        F.concat(F.array(F.lit(None).cast("double")), "strengths").alias("strength")).repartition("person")
+    scored = (lists.select("person", F.inline(F.arrays_zip("neighbour", "strength"))).groupBy("person", "neighbour")
+              .agg(F.sum("strength").alias("score"), F.count_if(F.isnull("strength")).alias("own")).filter("own = 0").drop("own"))
+    return rank_within(scored, ["person"], [F.desc("score"), F.asc("neighbour")], "rank", k)
 
 
 def recommendations(purchases: DataFrame, k: int = 10) -> DataFrame:
@@ -59,20 +58,33 @@ def recommendations(purchases: DataFrame, k: int = 10) -> DataFrame:
     arrays ``recommended``, ``scores`` and ``best_sellers`` of ``k`` products they haven't
     bought, best first; all others if there are fewer.
 
-    Best sellers without a score fill up what neighbours leave free."""
-    bought = first_purchases(purchases)
-    own = bought.select(PERSON, F.col(PRODUCT).alias("neighbour"))
-    scored = (bought.join(product_neighbours(bought), PRODUCT)
-              .groupBy(PERSON, "neighbour").agg(F.sum("strength").alias("score"))
-              .join(own, [PERSON, "neighbour"], "left_anti"))
-    top = (rank_within(scored, [PERSON], [F.desc("score"), F.asc("neighbour")], "rank", k).groupBy(PERSON)
-           .agg(F.array_sort(F.collect_list(F.struct("rank", "neighbour", "score"))).alias("top")))
-    popular = best_sellers(bought, k)
-    neighbours = F.coalesce("top.neighbour", F.array().cast("array<string>"))
-    filled = F.slice(F.array_distinct(F.concat(neighbours, F.coalesce("best_sellers", F.array().cast("array<string>")))), 1, k)
-    return (bought.select(PERSON).distinct().join(popular, PERSON, "left").join(top, PERSON, "left").select(
-        PERSON, filled.alias("recommended"), F.col("top.score").alias("scores"),
-        F.coalesce("best_sellers", F.array().cast("array<string>")).alias("best_sellers")))
+    Best sellers without a score fill up what neighbours leave free.  Persons and
+    products are numbered, products in the order of their ids."""
+    ensure_checkpoint_dir(purchases.sparkSession)
+    first = first_purchases(purchases).checkpoint()
+    products = global_position(first.groupBy(PRODUCT).agg(F.count("*").alias("persons")), [F.asc(PRODUCT)], "product").checkpoint()
+    people = (first.filter(F.col(PERSON).isNotNull()).groupBy(PERSON).agg(F.count("*").alias("size"))
+              .withColumn("person", F.monotonically_increasing_id()).checkpoint())
+    bought = (first.join(people, PERSON).join(products, PRODUCT, "left").select("person", "product", "at").checkpoint())
+
+    # Among the first k + n best sellers, at most n are a person's own.
+    longest = people.agg(F.max("size")).first()[0] or 0
+    leading = products.orderBy(F.desc("persons"), F.asc(PRODUCT)).limit(k + longest)
+    leading = leading.agg(F.array_sort(F.collect_list(F.struct((-F.col("persons")).alias("order"), "product", PRODUCT))).alias("leading")).checkpoint()
+    places = leading.select(F.posexplode("leading").alias("place", "at")).select("place", F.col("at.product").alias("product"))
+    own = bought.join(F.broadcast(places), "product").groupBy("person").agg(F.collect_list("place").alias("own"))
+    own_places = F.coalesce("own", F.array().cast("array<int>"))
+    wanted = F.sequence(F.lit(0), F.least(F.size(own_places) + k, F.size("leading")) - 1)
+    best_sellers = F.transform(F.slice(F.array_except(wanted, own_places), 1, k), lambda i: F.get("leading", i)[PRODUCT])
+
+    top = (best_neighbours(bought, product_neighbours(bought, products.select("product", "persons")), k)
+           .join(products.select(F.col("product").alias("neighbour"), PRODUCT), "neighbour").groupBy("person")
+           .agg(F.array_sort(F.collect_list(F.struct("rank", PRODUCT, "score"))).alias("top")))
+    neighbours = F.coalesce(f"top.{PRODUCT}", F.array().cast("array<string>"))
+    return (people.join(own, "person", "left").join(top, "person", "left").crossJoin(F.broadcast(leading))
+            .select(PERSON, neighbours.alias("neighbours"), F.col("top.score").alias("scores"), best_sellers.alias("best_sellers"))
+            .select(PERSON, F.slice(F.array_distinct(F.concat("neighbours", "best_sellers")), 1, k).alias("recommended"),
+                    "scores", "best_sellers"))
 
 
 def product_recommendations(orders: DataFrame, lines: DataFrame, buyers: DataFrame, k: int = 10) -> DataFrame:

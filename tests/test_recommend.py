@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -72,3 +73,13 @@ def test_the_last_sale_is_held_out(spark):
     sales = spark.createDataFrame(rows, "sale_id long, customer_unique_id string, product_id string, sold_at long")
     found = {r.customer_unique_id: r for r in recommend.held_out_hits(sales).collect()}
     assert {u: (r.product_id, r.recommended, r.hit) for u, r in found.items()} == {"u": ("a", [], False), "w": ("a", ["a"], True)}
+
+
+def test_scored_products_are_not_shuffled_one_by_one(spark):
+    """Made-up purchases.  Lists go to a person's task and become pairs there."""
+    bought = spark.createDataFrame([(i % 7, i % 5, i) for i in range(40)], "person long, product long, at long")
+    sold = bought.groupBy("product").agg({"person": "count"}).toDF("product", "persons")
+    scored = recommend.best_neighbours(bought, recommend.product_neighbours(bought, sold), 3)
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(person#" in plan
+    assert not re.search(r"hashpartitioning\(\w+#\d+L?, \w+#", plan)
