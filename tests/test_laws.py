@@ -337,3 +337,10 @@ def test_address_history_equals_brute_force_on_made_up_rows(spark):
             expected.append((person, i + 1, when, None if last else versions[i + 1][0],
                              *address, n, last))
     assert [tuple(r) for r in got] == expected
+
+
+def test_buyer_segments_join_no_centres(spark, t):
+    from mercado.plans.models import buyer_segments
+
+    out = buyer_segments(t.shop_orders, t.buyers, t.order_payments)
+    assert "hashpartitioning" not in out._jdf.queryExecution().executedPlan().toString()
