@@ -3,7 +3,7 @@ joins and aggregations with the state checkpointed between rounds."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercado.functions import upper_trim
@@ -74,25 +74,18 @@ def seller_buyer_components(lines: DataFrame, orders: DataFrame, buyers: DataFra
     """Clusters of sellers linked through persons who bought from both; one
     row per seller with its component (smallest seller id), size and the
     persons who bought from any of its sellers."""
+    ensure_checkpoint_dir(lines.sparkSession)
     bought = (lines.select("order_id", "seller_id").distinct()
               .join(orders.select("order_id", "customer_id").distinct(), "order_id")
               .join(buyers.select("customer_id", "customer_unique_id"), "customer_id")
-              .select(F.col("seller_id").alias("left"), F.col("customer_unique_id").alias("right"))
-              .distinct())
-    # Sellers sort before persons, so that a component's smallest node is a seller.
-    nodes = connected_components(bought.select(F.concat(F.lit("0"), "left").alias("u"),
-                                               F.concat(F.lit("1"), "right").alias("v")))
-    linked = (nodes.where(F.col("node").startswith("0"))
-              .select(F.substring("node", 2, 1 << 30).alias("left"),
-                      F.substring("component", 2, 1 << 30).alias("component")))
-    sellers = lines.select(F.col("seller_id").alias("left")).distinct()
-    labels = (sellers.join(linked, "left", "left")
-              .select(F.col("left").alias("seller_id"),
-                      F.coalesce("component", "left").alias("component")))
-    sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
-    persons = (bought.join(labels.withColumnRenamed("seller_id", "left"), "left")
-               .groupBy("component").agg(F.count_distinct("right").alias("persons")))
-    return (labels.join(sizes, "component").join(persons, "component", "left")
-            .select("seller_id", "component", "size",
-                    F.coalesce("persons", F.lit(0)).alias("persons"))
-            .orderBy("seller_id"))
+              .select("seller_id", "customer_unique_id").dropna().distinct())
+    # A person links all their sellers to the smallest and is counted there.
+    least = F.min("seller_id").over(Window.partitionBy("customer_unique_id"))
+    links = bought.select("seller_id", least.alias("least")).groupBy("seller_id", "least").agg(F.count("*").alias("n")).checkpoint()
+    linked = connected_components(links.select(F.col("seller_id").alias("u"), F.col("least").alias("v")))
+    labels = (lines.select("seller_id").distinct().join(linked.withColumnRenamed("node", "seller_id"), "seller_id", "left")
+              .join(links.filter("seller_id = least").select("seller_id", "n"), "seller_id", "left")
+              .select("seller_id", F.coalesce("component", "seller_id").alias("component"), "n"))
+    sizes = labels.groupBy("component").agg(F.count("*").alias("size"), F.coalesce(F.sum("n"), F.lit(0)).alias("persons"))
+    return (labels.select("seller_id", "component").join(sizes, "component")
+            .select("seller_id", "component", "size", "persons").orderBy("seller_id"))

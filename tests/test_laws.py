@@ -339,6 +339,14 @@ def test_address_history_equals_brute_force_on_made_up_rows(spark):
     assert [tuple(r) for r in got] == expected
 
 
+def test_persons_with_one_seller_are_not_in_the_graph(spark, t, monkeypatch):
+    seen, real = [], networks.connected_components
+    monkeypatch.setattr(networks, "connected_components", lambda edges: seen.append(edges) or real(edges))
+    found = networks.seller_buyer_components(t.order_lines, t.shop_orders, t.buyers)
+    sellers = {r.seller_id for r in found.collect()}
+    assert {x for edge in seen[0].collect() for x in edge} <= sellers
+
+
 def test_buyer_segments_join_no_centres(spark, t):
     from mercado.plans.models import buyer_segments
 
