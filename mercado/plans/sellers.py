@@ -57,24 +57,37 @@ def seller_payment_split(payments: DataFrame, lines: DataFrame, orders: DataFram
         F.count("*").alias("orders"), F.sum("lines").alias("lines"), money("goods"), money("paid")))
 
 
+#: Pairs of a buyer and a seller that are measured at once.
+_PAIRS = 1 << 20
+
+
+def _on_sphere(places: pa.StructArray) -> np.ndarray:
+    """Points of the unit sphere.  The straight line between two grows with their distance."""
+    lat, lng = (np.radians(places.field(c).to_numpy(zero_copy_only=False)) for c in ("lat", "lng"))
+    return np.stack([np.cos(lat) * np.cos(lng), np.cos(lat) * np.sin(lng), np.sin(lat)])
+
+
 def _nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The nearest of ``sellers`` for every one of ``buyers``, the first of equals."""
+    """The nearest of ``sellers`` for every one of ``buyers``, the first of equals.  Rows
+    are many and mostly short, so the pairs of many rows are measured together."""
     for batch in batches:
-        for row in batch.to_pylist():
-            buyers, sellers = row["buyers"], sorted(row["sellers"], key=lambda s: s["seller_id"])
-            lat, lng = (np.radians([s[c] for s in sellers]) for c in ("lat", "lng"))
-            found = []
-            for buyer in buyers:
-                at = np.radians(buyer["lat"]), np.radians(buyer["lng"])
-                half_chord = (np.sin((lat - at[0]) / 2) ** 2
-                              + np.cos(lat) * np.cos(at[0]) * np.sin((lng - at[1]) / 2) ** 2)
-                found.append(sellers[int(np.argmin(half_chord))])
+        buyers, sellers = batch["buyers"].flatten(), batch["sellers"].flatten()
+        buyer_at, seller_at = _on_sphere(buyers), _on_sphere(sellers)
+        row = np.repeat(np.arange(len(batch)), batch["buyers"].value_lengths().to_numpy())
+        lengths = batch["sellers"].value_lengths().to_numpy().astype(np.int64)
+        size, first = lengths[row], (np.cumsum(lengths) - lengths)[row]
+        slices = (np.cumsum(size) - 1) // _PAIRS
+        for number in np.unique(slices):
+            i, j = np.searchsorted(slices, [number, number + 1])
+            begin = np.cumsum(size[i:j]) - size[i:j]
+            buyer = np.repeat(np.arange(i, j), size[i:j])
+            seller = np.arange(len(buyer)) + np.repeat(first[i:j] - begin, size[i:j])
+            chord = ((buyer_at[:, buyer] - seller_at[:, seller]) ** 2).sum(axis=0)
+            least = np.flatnonzero(chord == np.repeat(np.minimum.reduceat(chord, begin), size[i:j]))
+            found = sellers.take(pa.array(seller[least[np.searchsorted(least, begin)]]))
             yield pa.record_batch({
-                "product_id": pa.array([row["product_id"]] * len(buyers), pa.string()),
-                "buyer_zip": pa.array([b["zip"] for b in buyers], pa.int64()),
-                "nearest_seller_id": pa.array([s["seller_id"] for s in found], pa.string()),
-                "near_lat": pa.array([s["lat"] for s in found], pa.float64()),
-                "near_lng": pa.array([s["lng"] for s in found], pa.float64())})
+                "product_id": batch["product_id"].take(pa.array(row[i:j])), "buyer_zip": buyers.field("zip")[i:j].cast(pa.int64()),
+                "nearest_seller_id": found.field("seller_id"), "near_lat": found.field("lat"), "near_lng": found.field("lng")})
 
 
 def nearer_seller_options(lines: DataFrame, orders: DataFrame, buyers: DataFrame, merchants: DataFrame,
@@ -94,8 +107,8 @@ def nearer_seller_options(lines: DataFrame, orders: DataFrame, buyers: DataFrame
               .join(buyers.select("customer_id", F.col("customer_zip_code_prefix").alias("buyer_zip")), "customer_id")
               .join(place("buyer"), "buyer_zip"))
     sellers = (sold.groupBy("product_id", "seller_zip", "seller_lat", "seller_lng").agg(F.min("seller_id").alias("seller_id"))
-               .groupBy("product_id").agg(F.collect_list(F.struct(
-                   "seller_id", F.col("seller_lat").alias("lat"), F.col("seller_lng").alias("lng"))).alias("sellers")))
+               .groupBy("product_id").agg(F.array_sort(F.collect_list(F.struct(
+                   "seller_id", F.col("seller_lat").alias("lat"), F.col("seller_lng").alias("lng")))).alias("sellers")))
     wanted = (bought.select("product_id", F.struct(
                   F.col("buyer_zip").alias("zip"), F.col("buyer_lat").alias("lat"), F.col("buyer_lng").alias("lng")).alias("buyer"))
               .distinct().groupBy("product_id", F.pmod(F.xxhash64("buyer.zip"), F.lit(blocks)).alias("block"))

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pyarrow as pa
 import pytest
 
 from mercado import jobs
@@ -85,3 +86,15 @@ def test_one_quarter_of_sales_gives_no_model(spark):
                                  "sale_id long, seller_id string, sold_at timestamp_ntz")
     assert [(r.quarter, r.churned, r.p_churn) for r in sellers.seller_churn_risk(rows).collect()] == [
         (dt.date(2017, 1, 1), None, 0.5)]
+
+
+def test_nearest_sellers_of_many_products_are_found_together():
+    """Made-up places: sellers at one point, and a product with a single seller."""
+    place = lambda name, value, lat, lng: {name: value, "lat": lat, "lng": lng}
+    rows = [{"product_id": f"p{i}", "buyers": [place("zip", i, -23.0, -46.0), place("zip", i + 1000, -3.0, -60.0)],
+             "sellers": [place("seller_id", s, *at) for s, at in
+                         (("a", (-22.0, -46.0)), ("b", (-22.0, -46.0)), ("c", (-4.0, -60.0)))[:1 if i == 5 else 3]]} for i in range(50)]
+    found = list(sellers._nearest([pa.RecordBatch.from_pylist(rows)]))
+    assert len(found) == 1
+    got = {(r["product_id"], r["buyer_zip"]): r["nearest_seller_id"] for r in found[0].to_pylist()}
+    assert got == {(f"p{i}", i + far * 1000): "c" if far and i != 5 else "a" for i in range(50) for far in (0, 1)}
