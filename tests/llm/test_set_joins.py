@@ -2,10 +2,15 @@
 
 import random
 
+import numpy as np
 import pytest
 
+from mercado.llm import line_dedup
+from mercado.llm.key_filter import KeyFilter, frequent_keys
 from mercado.llm.line_dedup import repeated_lines, without_repeated_lines
+from mercado.llm.set_join import CELLS
 from mercado.llm.shingle_join import near_duplicate_groups
+from mercado.llm.texts import mix
 
 
 def _set(text, width):
@@ -98,3 +103,24 @@ def test_no_documents(spark, tmp_path, folder):
     rows = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicate_groups(rows, folder + "_a").count() == 0
     assert repeated_lines(rows).count() == 0
+
+
+def test_near_copies_are_sent_to_few_groups(spark):
+    """Forty made-up copies of a line of 60 words, each with one word changed, share dozens of pairs."""
+    line = [f"w{i}" for i in range(60)]
+    texts = [" ".join([*line[:i], f"x{i}", *line[i + 1:]]).encode() for i in range(40)]
+    lines = line_dedup._Lines(texts, np.zeros(1 << CELLS, dtype=np.uint8), 80)
+    rows = [(i, lines.words[b:b + n].tobytes()) for i, (b, n) in enumerate(zip(lines.begins.tolist(), lines.sizes.tolist()))]
+    all_keys = spark.sparkContext.broadcast(KeyFilter(np.full((2, 1), 255, dtype=np.uint8), np.ones(2, dtype=np.int64)))
+    sets = spark.createDataFrame(rows, "set_id long, words binary")
+    sent = line_dedup._groups(sets, 80, all_keys, 4).collect()
+    assert {r.set_id for r in sent} == set(range(40))
+    assert len(sent) < 5 * 40
+
+
+def test_key_filter_holds_frequent_keys_and_few_others(spark):
+    keys = mix(np.arange(1, 400_001, dtype=np.uint64))
+    rows = spark.range(2, numPartitions=2)
+    found = frequent_keys(rows, lambda batch: iter([keys[:200_000]] * batch.num_rows), least=2, bits=22)
+    assert found.holds(keys[:200_000]).all()
+    assert found.holds(keys[200_000:]).mean() < 0.005
