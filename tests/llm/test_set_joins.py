@@ -124,3 +124,12 @@ def test_key_filter_holds_frequent_keys_and_few_others(spark):
     found = frequent_keys(rows, lambda batch: iter([keys[:200_000]] * batch.num_rows), least=2, bits=22)
     assert found.holds(keys[:200_000]).all()
     assert found.holds(keys[200_000:]).mean() < 0.005
+
+
+def test_copies_of_long_lines_are_all_found(spark):
+    """Three hundred made-up lines and their copies with one word changed."""
+    pick = random.Random(5)
+    lines = [[f"w{pick.randrange(5000)}" for _ in range(pick.randint(20, 90))] for _ in range(300)]
+    texts = [" ".join(line) for line in lines] + [" ".join([*line[1:], f"x{i}"]) for i, line in enumerate(lines)]
+    found = repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == {(i, 0) for i in range(300, 600)}
