@@ -92,6 +92,14 @@ def test_odd_rows_of_lines(spark):
         (None, line), (None, None), (1, other), (1, other), (1, "first"), (2, None), (3, "a last word"), (4, "")], key=repr)
 
 
+def test_a_text_is_split_once_and_not_for_every_line(spark):
+    """Made-up texts; work on one text must not grow with the square of its lines."""
+    rows = spark.createDataFrame([(1, "a b c\nd e f"), (2, "g h i\na b c\nj")], "doc_id long, text string")
+    left = without_repeated_lines(rows)
+    assert {tuple(r) for r in left.collect()} == {(1, "a b c\nd e f"), (2, "g h i\nj")}
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
 def test_lines_with_a_changed_word(spark):
     line = "one changed word in the middle must not hide a copied line"
     rows = [(1, line), (2, line.replace("middle", "centre")), (3, "a short line"), (4, "a short text")]
