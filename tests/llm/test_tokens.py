@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -30,6 +31,27 @@ def test_encoder_gives_the_library_ids(tokenizer_dir, odd_texts, name):
     assert [encoder.encode(text).tolist() for text in texts] == _expected(path, texts)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_texts_encoded_together_give_the_library_ids(tokenizer_dir, odd_texts, name):
+    """Made-up texts of words, marks and white space in any order."""
+    path = os.path.join(tokenizer_dir, name)
+    parts = [*" \n\t\r\v\x1c\x85\xa0\u2028.,'!aZéßΣİK的1", "  ", "\n\n", "'s", "<|endoftext|>", " hello", "\nWorld", " World.", "\u0301"]
+    pick = random.Random(4)
+    texts = odd_texts + ["".join(pick.choices(parts, k=pick.randint(0, 12))) for _ in range(20_000)]
+    encoder = PieceEncoder(path, keep=5000)
+    found = encoder.encode_all(pa.array(["cut off", *texts])[1:])
+    assert [ids.tolist() for ids in found] == _expected(path, texts)
+    assert encoder.encode_all(pa.array([], pa.string())) == []
+
+
+def test_words_are_tokenized_once(tokenizer_dir):
+    encoder = PieceEncoder(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+    asked, tokenize = [], encoder.spaced.tokenize
+    encoder.spaced.tokenize = lambda word: asked.append(word) or tokenize(word)
+    encoder.encode_all(pa.array(["a word, a word. A word", "the word; a\nword"] * 50))
+    assert len(asked) == len(set(asked))
+
+
 def test_counter_agrees_with_the_library(tokenizer_dir, odd_texts):
     path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
     texts = odd_texts + ["abab" * 500, "x" * 3001]
