@@ -87,13 +87,19 @@ def recommendations(purchases: DataFrame, k: int = 10) -> DataFrame:
                     "scores", "best_sellers"))
 
 
+def dated_purchases(orders: DataFrame, lines: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Who bought which product, and when.  Repeated rows of orders and lines count once."""
+    # Dealt by order, rows lose their copies and meet without being dealt again.
+    dated = orders.select("order_id", "customer_id", F.col("order_purchase_timestamp").alias("at"))
+    return (lines.select("order_id", PRODUCT).repartition("order_id").distinct()
+            .join(dated.repartition("order_id").distinct(), "order_id")
+            .join(buyers.select("customer_id", PERSON), "customer_id"))
+
+
 def product_recommendations(orders: DataFrame, lines: DataFrame, buyers: DataFrame, k: int = 10) -> DataFrame:
     """``k`` products that each person hasn't bought yet, ranked from 1; ``score`` is NULL
     for best sellers that fill up the list."""
-    purchases = (lines.select("order_id", PRODUCT).distinct()
-                 .join(orders.select("order_id", "customer_id", F.col("order_purchase_timestamp").alias("at")).distinct(), "order_id")
-                 .join(buyers.select("customer_id", PERSON), "customer_id"))
-    return (recommendations(purchases, k)
+    return (recommendations(dated_purchases(orders, lines, buyers), k)
             .select(PERSON, F.posexplode("recommended").alias("place", PRODUCT), "scores")
             .select(PERSON, (F.col("place") + 1).alias("rank"), PRODUCT, F.get("scores", F.col("place")).alias("score")))
 

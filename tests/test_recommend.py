@@ -83,3 +83,14 @@ def test_scored_products_are_not_shuffled_one_by_one(spark):
     plan = scored._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(person#" in plan
     assert not re.search(r"hashpartitioning\(\w+#\d+L?, \w+#", plan)
+
+
+def test_orders_and_lines_are_dealt_once(spark):
+    """Made-up rows, some of them twice."""
+    orders = spark.createDataFrame([(i % 6, i % 6, i % 6) for i in range(9)], "order_id int, customer_id int, order_purchase_timestamp int")
+    lines = spark.createDataFrame([(i % 6, f"p{i % 6}") for i in range(8)], "order_id int, product_id string")
+    buyers = spark.createDataFrame([(i, f"u{i // 2}") for i in range(6)], "customer_id int, customer_unique_id string")
+    found = recommend.dated_purchases(*(t.hint("merge") for t in (orders, lines, buyers)))
+    assert sorted((r.customer_unique_id, r.product_id, r["at"]) for r in found.collect()) == [(f"u{i // 2}", f"p{i}", i) for i in range(6)]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"Exchange hashpartitioning\(order_id#\d+", plan)) == 2
