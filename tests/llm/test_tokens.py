@@ -41,15 +41,15 @@ def test_texts_encoded_together_give_the_library_ids(tokenizer_dir, odd_texts, n
     encoder = PieceEncoder(path, keep=5000)
     found = encoder.encode_all(pa.array(["cut off", *texts])[1:])
     assert [ids.tolist() for ids in found] == _expected(path, texts)
-    assert encoder.encode_all(pa.array([], pa.string())) == []
+    assert list(encoder.encode_all(pa.array([], pa.string()))) == []
 
 
 def test_words_are_tokenized_once(tokenizer_dir):
     encoder = PieceEncoder(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
     asked, tokenize = [], encoder.spaced.tokenize
     encoder.spaced.tokenize = lambda word: asked.append(word) or tokenize(word)
-    encoder.encode_all(pa.array(["a word, a word. A word", "the word; a\nword"] * 50))
-    assert len(asked) == len(set(asked))
+    assert len(list(encoder.encode_all(pa.array(["a word, a word. A word", "the word; a\nword"] * 50)))) == 100
+    assert sorted(asked) == sorted({*asked}) != []
 
 
 def test_counter_agrees_with_the_library(tokenizer_dir, odd_texts):
